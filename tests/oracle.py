@@ -1,0 +1,74 @@
+"""Compare a Spark result with SQL run in DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = [
+    "hub_companies", "hub_servers", "hub_app_access", "store_hierarchy", "store_monitoring",
+    "punches", "employees", "store_calendar", "export_files", "report_pages", "log_lines",
+    "chunk_messages",
+]
+
+
+def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(base_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
+
+
+def rows_of_spark(df):
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
+
+
+def rows_of_sql(con, sql: str):
+    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
+
+
+def compare(df, con, sql: str) -> tuple[bool, str]:
+    """(equal, message) of a Spark DataFrame and a SQL result as multisets."""
+    a = rows_of_spark(df)
+    b = rows_of_sql(con, sql)
+    if a == b:
+        return True, f"{len(a)} rows equal"
+    sa, sb = set(a), set(b)
+    only_a = [r for r in a if r not in sb][:5]
+    only_b = [r for r in b if r not in sa][:5]
+    return False, f"spark {len(a)} rows, sql {len(b)} rows; spark only {only_a}; sql only {only_b}"
