@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; applied with setdefault semantics so a cluster
 # configuration always wins.
@@ -69,3 +69,18 @@ def job_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where a costly step (parsing documents in Python) feeds several
+    branches of one plan: without it every branch would repeat the step.
+    The checkpoint lives in ``spark.checkpoint.dir``, so it survives the loss
+    of any executor.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
