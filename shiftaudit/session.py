@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; applied with setdefault semantics so a cluster
@@ -72,13 +73,18 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+    """Keep ``df`` after its first computation for the other branches of a plan.
 
     Used where a costly step (parsing documents in Python) feeds several
-    branches of one plan: without it every branch would repeat the step.
-    The checkpoint lives in ``spark.checkpoint.dir``, so it survives the loss
-    of any executor.
+    branches: without it every branch would repeat the step.  Blocks spill to
+    disk when memory is short and are recomputed from lineage if an executor
+    is lost, so the job survives executor loss.
     """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
     spark = df.sparkSession
     root = checkpoint_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
