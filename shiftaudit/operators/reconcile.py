@@ -199,3 +199,57 @@ def reconcile(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     first = dedup_first(kept)
     diffs = compare_sides(first.where(F.col("side") == "db"), first.where(F.col("side") == "portal"))
     return kept, first, diffs
+
+
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """The newest captured page per (run, company): latest captured_at, then larger page_id."""
+    best = pages.groupBy("run_id", "company_id").agg(F.max(F.struct("captured_at", "page_id")).alias("b"))
+    return best.select("run_id", F.col("company_id").alias("companyid"), F.col("b.page_id").alias("page_id"))
+
+
+def page_records(extracted: DataFrame, pages: DataFrame) -> DataFrame:
+    """Portal-side records from the rows extracted off each (run, company)'s newest page."""
+    newest = newest_pages(pages)
+    fields = F.create_map(
+        F.lit("RM"), F.col("rm"), F.lit("DM"), F.col("dm"), F.lit("StoreName"), F.col("store_name"),
+        F.lit("UserName"), F.col("user_name"), F.lit("NetHours"), F.col("net_hours"),
+        F.lit("CameraNetHours"), F.col("camera_net_hours"), F.lit("MonitoredPercent"), F.col("monitored_percent"))
+    rows = extracted.select("page_id", F.col("row_idx").alias("pos"), fields.alias("fields")).join(newest, "page_id")
+    return with_key(rows.select(*KEYS, F.lit("portal").alias("side"), "pos", *normalise_portal(F.col("fields"))))
+
+
+def report_records(report: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Database-side records from the employee report, one copy per (run, company) in ``pairs``.
+
+    ``pos`` orders equal keys by (store_id, employee_id, sm, am) so the smallest is kept.
+    """
+    pct = F.when(F.col("monitordays").isNull(), F.lit(0.0)) \
+           .otherwise(_exact_percent(F.col("monitordays"), F.col("totaldays")))
+    hours = F.coalesce(F.col("netcamerahours").cast("double"), F.lit(0.0))
+    recs = report.select(
+        F.col("company_id").alias("companyid"),
+        F.struct("store_id", "employee_id", "sm", "am").alias("pos"),
+        js_trim(F.coalesce(F.col("rm"), F.lit(""))).alias("rm"), js_trim(F.coalesce(F.col("dm"), F.lit(""))).alias("dm"),
+        js_trim(F.coalesce(F.col("store_name"), F.lit(""))).alias("store_name"),
+        js_trim(F.coalesce(F.col("employeename"), F.lit(""))).alias("user_name"),
+        hours.alias("net_hours"), hours.alias("camera_net_hours"), pct.alias("monitored_percent"))
+    return with_key(recs.join(pairs.select(*KEYS).distinct(), "companyid").withColumn("side", F.lit("db")))
+
+
+def _exact_percent(num: Column, den: Column) -> Column:
+    """num*100/den rounded half up to 2 decimals with exact integer arithmetic; 0 when den <= 0."""
+    a = num.cast("decimal(38,0)")
+    b = den.cast("decimal(38,0)")
+    hundredths = F.floor((a * F.lit(20000) + b) / (b * F.lit(2)))
+    return F.when(den > 0, hundredths.cast("double") / F.lit(100.0)).otherwise(F.lit(0.0))
+
+
+def reconcile_two(db: DataFrame, portal: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(pairs, kept records, differences) for two record sets; only pairs present on both sides."""
+    db_kept, portal_kept = kept_records(db), kept_records(portal)
+    pairs = db.select(*KEYS).distinct().join(portal.select(*KEYS).distinct(), KEYS)
+    db_first = dedup_first(db_kept).join(pairs, KEYS, "left_semi")
+    portal_first = dedup_first(portal_kept).join(pairs, KEYS, "left_semi")
+    diffs = compare_sides(db_first, portal_first)
+    kept = db_kept.select(*KEYS, "side").unionByName(portal_kept.select(*KEYS, "side")).join(pairs, KEYS, "left_semi")
+    return pairs, kept, diffs
