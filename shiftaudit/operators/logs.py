@@ -72,10 +72,16 @@ def db_done(text: Column) -> Column:
     return _any(text, DB_DONE)
 
 
-MATCHES = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("companyid", T.LongType())])
+MATCHED_LINES = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("run_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("type", T.StringType()),
+    T.StructField("text", T.StringType()), T.StructField("companyid", T.LongType()),
+])
+_LINE_COLS = ["event_id", "run_id", "ts", "type", "text"]
 
 
 def _matcher(names: list[tuple[int, str]]):
+    """Per-partition Aho-Corasick scan: one output row per (line, named client)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import ahocorasick
 
@@ -85,35 +91,43 @@ def _matcher(names: list[tuple[int, str]]):
             by_name.setdefault(name, []).append(cid)
         for name, ids in by_name.items():
             auto.add_word(name, ids)
-        usable = len(by_name) > 0
-        if usable:
+        if by_name:
             auto.make_automaton()
         for batch in batches:
-            ev, co = [], []
-            if usable:
-                for event_id, text in zip(batch["event_id"], batch["text"]):
+            take, companies = [], []
+            if by_name:
+                for i, text in enumerate(batch["text"]):
                     if not isinstance(text, str):
                         continue
                     seen: set[int] = set()
                     for _, ids in auto.iter(text):
                         seen.update(ids)
-                    for cid in seen:
-                        ev.append(int(event_id))
-                        co.append(int(cid))
-            yield pd.DataFrame({"event_id": pd.Series(ev, dtype="int64"), "companyid": pd.Series(co, dtype="int64")})
+                    for cid in sorted(seen):
+                        take.append(i)
+                        companies.append(cid)
+            out = batch.iloc[take][_LINE_COLS].reset_index(drop=True)
+            out["companyid"] = pd.Series(companies, dtype="int64")
+            yield out
     return run
 
 
-def client_matches(lines: DataFrame, clients: DataFrame) -> DataFrame:
-    """(event_id, run_id, companyid) for every line that contains a client's name."""
+def client_names_list(clients: DataFrame) -> list[tuple[int, str]]:
+    """The (companyid, name) list shipped to the matching tasks, after a size check."""
     n = clients.count()
     if n > MAX_CLIENTS:
         raise ValueError(f"{n} client names exceed the matching bound {MAX_CLIENTS}")
-    names = [(int(r["companyid"]), r["companyname"]) for r in clients.select("companyid", "companyname").collect()
-             if r["companyname"]]
-    d = distinct_lines(lines)
-    hits = d.select("event_id", "text").mapInPandas(_matcher(names), MATCHES)
-    return hits.join(d.select("event_id", "run_id", "type", "text", "ts"), "event_id")
+    return [(int(r["companyid"]), r["companyname"]) for r in clients.select("companyid", "companyname").collect()
+            if r["companyname"]]
+
+
+def match_lines(lines: DataFrame, names: list[tuple[int, str]]) -> DataFrame:
+    """Lines (batch or stream) with the id of every client they name, one row per pair."""
+    return lines.select(*_LINE_COLS).mapInPandas(_matcher(names), MATCHED_LINES)
+
+
+def client_matches(lines: DataFrame, clients: DataFrame) -> DataFrame:
+    """(event_id, run_id, ts, type, text, companyid) for every line that contains a client's name."""
+    return match_lines(distinct_lines(lines), client_names_list(clients))
 
 
 def client_flags(matches: DataFrame) -> DataFrame:

@@ -155,3 +155,23 @@ UNION ALL
 SELECT message_id, session_id, msg_type,
   CASE WHEN epoch(lt.t) - epoch(received_at) > 1800 THEN 'abandoned' ELSE 'open' END
 FROM ls, lt WHERE rn = 1 AND close IS NULL"""
+
+
+# --------------------------------------------------------------------- streaming forms
+
+def log_archive(spark, base_dir) -> DataFrame:
+    """Every distinct log line with severity, appended by the log stream."""
+    from shiftaudit.streaming.log_streams import log_archive as run
+    return run(spark, base_dir)
+
+
+def stream_client_ready(spark, base_dir) -> DataFrame:
+    """Readiness events emitted once per (run, client) by the log stream."""
+    from shiftaudit.streaming.log_streams import stream_client_ready as run
+    return run(spark, base_dir)
+
+
+def stream_client_status(spark, base_dir) -> DataFrame:
+    """Final status table per (run, client) maintained by the log stream."""
+    from shiftaudit.streaming.log_streams import stream_client_status as run
+    return run(spark, base_dir)
