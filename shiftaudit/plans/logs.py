@@ -175,3 +175,9 @@ def stream_client_status(spark, base_dir) -> DataFrame:
     """Final status table per (run, client) maintained by the log stream."""
     from shiftaudit.streaming.log_streams import stream_client_status as run
     return run(spark, base_dir)
+
+
+def stream_chunk_assembly(spark, base_dir) -> DataFrame:
+    """Transfer sessions assembled by the message stream, each emitted once."""
+    from shiftaudit.streaming.chunk_sessions import stream_chunk_assembly as run
+    return run(spark, base_dir)
