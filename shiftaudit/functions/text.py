@@ -19,13 +19,18 @@ JS_SPACE = "\\t\\n\\x0B\\f\\r \\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F
 # Zero-width characters removed from matching keys: ZWSP, ZWNJ, ZWJ, BOM.
 ZERO_WIDTH = "\\u200B-\\u200D\\uFEFF"
 
+# The same characters as literal strings, for character-set functions (btrim, translate).
+JS_SPACE_CHARS = "\t\n\x0b\x0c\r \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) \
+    + "\u2028\u2029\u202f\u205f\u3000\ufeff"
+ZERO_WIDTH_CHARS = "\u200b\u200c\u200d\ufeff"
+
 # Longest leading decimal number: sign, digits, optional fraction, optional exponent.
 LEADING_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def js_trim(c: Column) -> Column:
     """Trim JavaScript white space from both ends."""
-    return F.regexp_replace(c, f"^[{JS_SPACE}]+|[{JS_SPACE}]+$", "")
+    return F.btrim(c, F.lit(JS_SPACE_CHARS))
 
 
 def is_blank(c: Column) -> Column:
@@ -38,8 +43,9 @@ def match_key_part(c: Column) -> Column:
 
     Null becomes the empty string.
     """
-    no_zw = F.regexp_replace(F.coalesce(c, F.lit("")), f"[{ZERO_WIDTH}]", "")
-    return F.lower(F.regexp_replace(js_trim(no_zw), f"[{JS_SPACE}]+", " "))
+    no_zw = F.translate(F.coalesce(c, F.lit("")), ZERO_WIDTH_CHARS, "")
+    spaced = F.translate(js_trim(no_zw), JS_SPACE_CHARS, " " * len(JS_SPACE_CHARS))
+    return F.lower(F.regexp_replace(spaced, " {2,}", " "))
 
 
 def parse_number(c: Column) -> Column:
@@ -47,7 +53,7 @@ def parse_number(c: Column) -> Column:
 
     Non-finite results (overflow, 'Infinity') and null give 0.
     """
-    stripped = F.regexp_replace(F.coalesce(c, F.lit("")), f"[%,{JS_SPACE}]", "")
+    stripped = F.translate(F.coalesce(c, F.lit("")), "%," + JS_SPACE_CHARS, "")
     text = F.regexp_extract(stripped, LEADING_NUMBER, 0)
     value = F.when(text == "", F.lit(None).cast("double")).otherwise(text.try_cast("double"))
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))

@@ -20,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftaudit.functions.text import (first_number, is_blank, js_number_text, js_round_percent, js_trim,
-                                       match_key_part, parse_number, pick_text)
+from shiftaudit.functions.text import is_blank, js_number_text, js_round_percent, js_trim, match_key_part, parse_number
 
 RECORD_COLS = ["rm", "dm", "store_name", "user_name", "net_hours", "camera_net_hours", "monitored_percent"]
 TEXT_FIELDS = [("rm", "RM"), ("dm", "DM"), ("store_name", "StoreName"), ("user_name", "UserName")]
@@ -50,36 +49,93 @@ def parsed_numbers(rows: DataFrame) -> DataFrame:
                   .select("file_path", "pos", "member", "raw", parse_number(F.col("raw")).alias("value"))
 
 
-def _text(fields: Column, names: list[str]) -> Column:
-    return js_trim(F.coalesce(pick_text(fields, names), F.lit("")))
+DB_MEMBERS = ["RM", "DM", *STORE_CANDIDATES, *DB_USER_CANDIDATES, "NetHours", "NetCameraHours", "CameraNetHours",
+              "MonitoredPercent", "MonitorDays", "TotalDays"]
+PORTAL_MEMBERS = ["RM", "DM", *STORE_CANDIDATES, *PORTAL_USER_CANDIDATES, "NetHours", "CameraNetHours", "MonitoredPercent"]
 
 
-def normalise_db(fields: Column) -> list[Column]:
-    """Canonical fields of a database export row."""
-    pct_raw = pick_text(fields, ["MonitoredPercent"])
-    md = parse_number(pick_text(fields, ["MonitorDays"]))
-    td = parse_number(pick_text(fields, ["TotalDays"]))
-    percent = F.when(pct_raw.isNotNull(), parse_number(pct_raw)).otherwise(js_round_percent(md, td))
-    return [
-        _text(fields, ["RM"]).alias("rm"), _text(fields, ["DM"]).alias("dm"),
-        _text(fields, STORE_CANDIDATES).alias("store_name"), _text(fields, DB_USER_CANDIDATES).alias("user_name"),
-        first_number(fields, ["NetHours", "NetCameraHours", "CameraNetHours"]).alias("net_hours"),
-        first_number(fields, ["CameraNetHours", "NetCameraHours", "NetHours"]).alias("camera_net_hours"),
-        percent.alias("monitored_percent"),
-    ]
+def _slot(name: str) -> str:
+    """Column-name-safe tag of a member name (column names ignore case, member names do not)."""
+    return "".join(f"{ord(ch):x}" for ch in name)
 
 
-def normalise_portal(fields: Column) -> list[Column]:
-    """Canonical fields of a portal export row; net hours fall back to camera hours."""
-    camera = first_number(fields, ["CameraNetHours"])
-    net_raw = pick_text(fields, ["NetHours"])
-    return [
-        _text(fields, ["RM"]).alias("rm"), _text(fields, ["DM"]).alias("dm"),
-        _text(fields, STORE_CANDIDATES).alias("store_name"), _text(fields, PORTAL_USER_CANDIDATES).alias("user_name"),
-        F.when(net_raw.isNotNull(), parse_number(net_raw)).otherwise(camera).alias("net_hours"),
-        camera.alias("camera_net_hours"),
-        first_number(fields, ["MonitoredPercent"]).alias("monitored_percent"),
-    ]
+def _member_columns(df: DataFrame, members: list[str]) -> DataFrame:
+    """Stage the candidate members once per row: exact value, case-folded value, non-blank flags.
+
+    Later expressions refer to these columns, so every map lookup and
+    white-space test runs once per row instead of once per use.
+    """
+    folded = sorted({m.lower() for m in members})
+    staged = df.select(
+        "*",
+        *[F.col("fields")[m].alias(f"e__{_slot(m)}") for m in members],
+        *[F.try_element_at(F.map_values(F.map_filter("fields", _folded_key(f))), F.lit(-1)).alias(f"f__{_slot(f)}")
+          for f in folded])
+    return staged.select(
+        "*",
+        *[(~is_blank(F.col(f"e__{_slot(m)}"))).alias(f"ok_e__{_slot(m)}") for m in members],
+        *[(~is_blank(F.col(f"f__{_slot(f)}"))).alias(f"ok_f__{_slot(f)}") for f in folded])
+
+
+def _folded_key(lowered: str):
+    def predicate(k: Column, v: Column) -> Column:
+        return F.lower(k) == F.lit(lowered)
+    return predicate
+
+
+def _pick(names: list[str]) -> Column:
+    """First candidate with a non-blank value: exact names first, then ignoring case."""
+    exact = [F.when(F.col(f"ok_e__{_slot(n)}"), F.col(f"e__{_slot(n)}")) for n in names]
+    folded = [F.when(F.col(f"ok_f__{_slot(n.lower())}"), F.col(f"f__{_slot(n.lower())}")) for n in names]
+    return F.coalesce(*exact, *folded)
+
+
+def _text(names: list[str]) -> Column:
+    return js_trim(F.coalesce(_pick(names), F.lit("")))
+
+
+def normalise_db_rows(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Canonical fields of database export rows (``fields`` maps), keeping ``keep`` columns."""
+    staged = _member_columns(rows, DB_MEMBERS)
+    picked = staged.select(
+        *keep,
+        _text(["RM"]).alias("rm"), _text(["DM"]).alias("dm"),
+        _text(STORE_CANDIDATES).alias("store_name"), _text(DB_USER_CANDIDATES).alias("user_name"),
+        *[_pick([m]).alias(f"p__{m}") for m in ["NetHours", "NetCameraHours", "CameraNetHours",
+                                                "MonitoredPercent", "MonitorDays", "TotalDays"]])
+    num = {m: F.when(F.col(f"p__{m}").isNotNull(), parse_number(F.col(f"p__{m}")))
+           for m in ["NetHours", "NetCameraHours", "CameraNetHours", "MonitoredPercent"]}
+    parsed = picked.select(
+        *keep, "rm", "dm", "store_name", "user_name",
+        *[v.alias(f"n__{m}") for m, v in num.items()],
+        parse_number(F.col("p__MonitorDays")).alias("md"), parse_number(F.col("p__TotalDays")).alias("td"))
+    zero = F.lit(0.0)
+    return parsed.select(
+        *keep, "rm", "dm", "store_name", "user_name",
+        F.coalesce("n__NetHours", "n__NetCameraHours", "n__CameraNetHours", zero).alias("net_hours"),
+        F.coalesce("n__CameraNetHours", "n__NetCameraHours", "n__NetHours", zero).alias("camera_net_hours"),
+        F.coalesce("n__MonitoredPercent", js_round_percent(F.col("md"), F.col("td"))).alias("monitored_percent"))
+
+
+def normalise_portal_rows(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Canonical fields of portal rows; net hours fall back to camera hours."""
+    staged = _member_columns(rows, PORTAL_MEMBERS)
+    picked = staged.select(
+        *keep,
+        _text(["RM"]).alias("rm"), _text(["DM"]).alias("dm"),
+        _text(STORE_CANDIDATES).alias("store_name"), _text(PORTAL_USER_CANDIDATES).alias("user_name"),
+        *[_pick([m]).alias(f"p__{m}") for m in ["NetHours", "CameraNetHours", "MonitoredPercent"]])
+    camera = F.coalesce(F.when(F.col("p__CameraNetHours").isNotNull(), parse_number(F.col("p__CameraNetHours"))),
+                        F.lit(0.0))
+    with_camera = picked.select(*keep, "rm", "dm", "store_name", "user_name", "p__NetHours", "p__MonitoredPercent",
+                                camera.alias("camera_net_hours"))
+    return with_camera.select(
+        *keep, "rm", "dm", "store_name", "user_name",
+        F.when(F.col("p__NetHours").isNotNull(), parse_number(F.col("p__NetHours")))
+         .otherwise(F.col("camera_net_hours")).alias("net_hours"),
+        "camera_net_hours",
+        F.coalesce(F.when(F.col("p__MonitoredPercent").isNotNull(), parse_number(F.col("p__MonitoredPercent"))),
+                   F.lit(0.0)).alias("monitored_percent"))
 
 
 def with_key(df: DataFrame) -> DataFrame:
@@ -92,11 +148,11 @@ def normalized_records(rows: DataFrame, db_files: DataFrame, portal_files: DataF
     pairs = db_files.select(*KEYS, F.col("file_path").alias("db_path")) \
         .join(portal_files.select(*KEYS, F.col("file_path").alias("portal_path")), KEYS)
     rows = rows.select("file_path", "pos", "fields")
-    db = pairs.join(rows, F.col("db_path") == rows.file_path) \
-              .select(*KEYS, F.lit("db").alias("side"), "pos", *normalise_db(F.col("fields")))
-    portal = pairs.join(rows, F.col("portal_path") == rows.file_path) \
-                  .select(*KEYS, F.lit("portal").alias("side"), "pos", *normalise_portal(F.col("fields")))
-    return with_key(db.unionByName(portal))
+    keep = [*KEYS, "side", "pos"]
+    db = normalise_db_rows(pairs.join(rows, F.col("db_path") == rows.file_path).withColumn("side", F.lit("db")), keep)
+    portal = normalise_portal_rows(
+        pairs.join(rows, F.col("portal_path") == rows.file_path).withColumn("side", F.lit("portal")), keep)
+    return with_key(db.unionByName(portal).select(*keep, *RECORD_COLS))
 
 
 def noise_reason(user: Column, store: Column, rm: Column, dm: Column) -> Column:
@@ -214,8 +270,10 @@ def page_records(extracted: DataFrame, pages: DataFrame) -> DataFrame:
         F.lit("RM"), F.col("rm"), F.lit("DM"), F.col("dm"), F.lit("StoreName"), F.col("store_name"),
         F.lit("UserName"), F.col("user_name"), F.lit("NetHours"), F.col("net_hours"),
         F.lit("CameraNetHours"), F.col("camera_net_hours"), F.lit("MonitoredPercent"), F.col("monitored_percent"))
-    rows = extracted.select("page_id", F.col("row_idx").alias("pos"), fields.alias("fields")).join(newest, "page_id")
-    return with_key(rows.select(*KEYS, F.lit("portal").alias("side"), "pos", *normalise_portal(F.col("fields"))))
+    rows = extracted.select("page_id", F.col("row_idx").alias("pos"), fields.alias("fields")).join(newest, "page_id") \
+                    .withColumn("side", F.lit("portal"))
+    keep = [*KEYS, "side", "pos"]
+    return with_key(normalise_portal_rows(rows, keep).select(*keep, *RECORD_COLS))
 
 
 def report_records(report: DataFrame, pairs: DataFrame) -> DataFrame:

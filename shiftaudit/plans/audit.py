@@ -16,6 +16,7 @@ from shiftaudit.plans import hours
 from shiftaudit.plans.html import extraction
 from shiftaudit.plans.reconcile import ReconcileInputs
 from shiftaudit.plans.registry import RegistryInputs
+from shiftaudit.session import materialize
 from shiftaudit.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,7 @@ def page_vs_export_reconcile(spark, base_dir) -> DataFrame:
     r = ReconcileInputs(spark, base_dir)
     db = r.records.where(F.col("side") == "db")
     x = extraction(spark, base_dir)
-    portal = C.page_records(x.extracted(), Tables(spark, base_dir).report_pages)
+    portal = materialize(C.page_records(x.extracted(), Tables(spark, base_dir).report_pages))
     _, _, diffs = C.reconcile_two(db, portal)
     return diffs
 
@@ -52,9 +53,9 @@ def _report_vs_page(spark, base_dir, start_date, end_date, run_id):
     if run_id is not None:
         pages = pages.where(F.col("run_id") == run_id)
     x = extraction(spark, base_dir)
-    portal = C.page_records(x.extracted(), pages)
+    portal = materialize(C.page_records(x.extracted(), pages))
     report = hours.employee_hours_report(spark, base_dir, start_date, end_date)
-    db = C.report_records(report, portal.select(*C.KEYS))
+    db = materialize(C.report_records(report, portal.select(*C.KEYS)))
     return C.reconcile_two(db, portal)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftaudit.operators import exports as X
 from shiftaudit.operators.registry import client_names
+from shiftaudit.session import materialize
 from shiftaudit.sources import export_docs as D
 from shiftaudit.sources.tables import Tables
 
@@ -21,7 +22,9 @@ class ExportInputs:
     def __init__(self, spark: SparkSession, base_dir: str):
         t = Tables(spark, base_dir)
         self.hub_companies = t.hub_companies
-        self.parsed = D.parsed_files(t.export_files)
+        # The parsed documents feed the row scan and every resolution cascade;
+        # keeping them after the first pass means each body is parsed once.
+        self.parsed = materialize(D.parsed_files(t.export_files))
         self.clients = X.clients_with_keys(client_names(t.hub_companies))
 
     def db_exports(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftaudit.operators import reconcile as C
 from shiftaudit.plans.exports import ExportInputs
+from shiftaudit.session import materialize
 from shiftaudit.sources import export_docs as D
 
 
@@ -21,7 +22,9 @@ class ReconcileInputs:
         self.portal_files = x.latest_portal()
         self.pairs = self.db_files.select("run_id", "companyid").join(
             self.portal_files.select("run_id", "companyid"), ["run_id", "companyid"])
-        self.records = C.normalized_records(self.rows, self.db_files, self.portal_files)
+        # Normalised records feed the noise filter, dedup, comparison and stats;
+        # they are kept once so each of those plans starts from them.
+        self.records = materialize(C.normalized_records(self.rows, self.db_files, self.portal_files))
 
     def reconciled(self):
         return C.reconcile(self.records)

@@ -27,12 +27,17 @@ JOB_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "shiftaudit", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(master: str = "local[*]", app_name: str = "shiftaudit", shuffle_partitions: int = 8,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings; UI off."""
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in JOB_SETTINGS.items():
@@ -76,11 +81,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Keep ``df`` after its first computation for the other branches of a plan.
 
     Used where a costly step (parsing documents in Python) feeds several
-    branches: without it every branch would repeat the step.  Blocks spill to
-    disk when memory is short and are recomputed from lineage if an executor
-    is lost, so the job survives executor loss.
+    branches: without it every branch would repeat the step.  The cache is
+    filled by one pass right away, so parallel stages of the later plan never
+    race to compute the same blocks.  Blocks spill to disk when memory is
+    short and are recomputed from lineage if an executor is lost, so the job
+    survives executor loss.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -15,7 +15,10 @@ Parsed shape per file:
 * ``stats``      - members of a nested ``stats`` object as text;
 * ``items``      - the data list (the array itself, or the object's ``data``
   member when it is an array), as ``(pos, fields)`` for elements that are
-  objects, ``pos`` being the 0-based index in the list.
+  objects, ``pos`` being the 0-based index in the list.  The helper hands
+  the items over as canonical JSON text (all values already text) and Spark's
+  own JSON reader expands them, which keeps the parsed files cheap to keep
+  in memory.
 """
 
 from __future__ import annotations
@@ -36,11 +39,12 @@ PARSED = T.StructType([
     T.StructField("is_object", T.BooleanType()),
     T.StructField("top", _TEXT_MAP),
     T.StructField("stats", _TEXT_MAP),
-    T.StructField("items", T.ArrayType(T.StructType([
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("fields", _TEXT_MAP),
-    ]))),
+    T.StructField("items_json", T.StringType()),
 ])
+ITEMS = T.ArrayType(T.StructType([
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("fields", _TEXT_MAP),
+]))
 
 
 class _Num(str):
@@ -84,7 +88,7 @@ def parse_document(body: str | None) -> dict:
     try:
         doc = json.loads(body, parse_float=_Num, parse_int=_Num, parse_constant=_reject_constant)
     except (ValueError, TypeError, RecursionError):
-        return {"valid": False, "is_object": False, "top": None, "stats": None, "items": []}
+        return {"valid": False, "is_object": False, "top": None, "stats": None, "items_json": "[]"}
     is_object = isinstance(doc, dict)
     top = stats = None
     data = doc if isinstance(doc, list) else None
@@ -97,7 +101,8 @@ def parse_document(body: str | None) -> dict:
     for pos, element in enumerate(data or []):
         if isinstance(element, dict):
             items.append({"pos": pos, "fields": {k: member_text(v) for k, v in element.items()}})
-    return {"valid": True, "is_object": is_object, "top": top, "stats": stats, "items": items}
+    return {"valid": True, "is_object": is_object, "top": top, "stats": stats,
+            "items_json": json.dumps(items, ensure_ascii=False)}
 
 
 @F.pandas_udf(PARSED)
@@ -106,7 +111,15 @@ def parse_body(bodies: pd.Series) -> pd.DataFrame:
 
 
 def parsed_files(export_files: DataFrame) -> DataFrame:
-    """Export files with their parsed document (one row per file)."""
+    """Export files with their parsed document (one row per file).
+
+    When the input arrives in fewer partitions than the cluster has cores,
+    files are spread over the cores first so the parse runs in parallel.
+    """
+    spark = export_files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if export_files.rdd.getNumPartitions() < cores:
+        export_files = export_files.repartition(cores, "file_path")
     return export_files.withColumn("doc", parse_body(F.col("body"))).drop("body")
 
 
@@ -117,7 +130,7 @@ def export_rows(parsed: DataFrame, folders=("db", "portal")) -> DataFrame:
         "file_path", "run_id", "folder", "file_name", "modified_at",
         F.col("doc.top")["clientName"].alias("client_name"),
         F.col("doc.top")["clientId"].alias("client_id"),
-        F.explode("doc.items").alias("item"),
+        F.explode(F.from_json(F.col("doc.items_json"), ITEMS)).alias("item"),
     ).select("file_path", "run_id", "folder", "file_name", "modified_at", "client_name", "client_id",
              F.col("item.pos").alias("pos"), F.col("item.fields").alias("fields"))
 
