@@ -10,7 +10,7 @@ from shiftaudit.functions import text as X
 NUMBER_CASES = [
     ("1,234.50", 1234.5), ("85%", 85.0), ("85 %", 85.0), ("12abc", 12.0), ("1e3", 1000.0), ("", 0.0), ("-", 0.0),
     ("(5)", 0.0), (".5", 0.5), ("5.", 5.0), ("1e", 1.0), ("1e999", 0.0), ("Infinity", 0.0), (None, 0.0),
-    ("+7", 7.0), ("-0.25", -0.25), ("1 234", 1234.0), ("0x10", 0.0), (" 12.5　", 12.5),
+    ("+7", 7.0), ("-0.25", -0.25), ("1 234", 1234.0), ("0x10", 0.0), ("\u00a012.5\u3000", 12.5),
 ]
 
 
@@ -22,13 +22,13 @@ def test_parse_number(spark):
 
 def test_match_key_part(spark):
     # Made-up name with zero-width space, NBSP, tab, doubled spaces and upper case.
-    df = spark.createDataFrame([("​  Foo \t  BAR  ",), (None,), ("a_b",)], "s string")
+    df = spark.createDataFrame([("\u200b  Foo\u00a0\t  BAR  ",), (None,), ("a_b",)], "s string")
     got = [r[0] for r in df.select(X.match_key_part(F.col("s"))).collect()]
     assert got == ["foo bar", "", "a_b"]
 
 
 def test_js_trim_covers_unicode_spaces(spark):
-    df = spark.createDataFrame([(" ﻿ x y  ",)], "s string")
+    df = spark.createDataFrame([("\u00a0\ufeff x y \u2003",)], "s string")
     assert df.select(X.js_trim(F.col("s"))).first()[0] == "x y"
 
 
