@@ -6,9 +6,10 @@ computed on wall-clock times without any zone conversion.
 
 A report period is resolved on the driver before planning: missing bounds
 default to the first day of the current month and today.  Periods are
-expressed as *taggers* that filter a fact table to the period and add a
-``period`` column, so the same report plan serves one period or many months
-at once (backfill).
+expressed as *taggers* that filter a fact table to the period; for many
+months at once (backfill) they also add a ``period`` key column that joins
+and groupings carry.  A single period adds no column, so it adds no key to
+any shuffle.
 """
 
 from __future__ import annotations
@@ -79,6 +80,9 @@ class Period:
     start: dt.date
     end: dt.date
 
+    # A single period needs no key column: every row belongs to it.
+    keys = ()
+
     @property
     def snapshot_from(self) -> dt.date:
         return month_start(self.end)
@@ -91,19 +95,16 @@ class Period:
     def tag_punches(self, df: DataFrame, ts: str = "punchintime") -> DataFrame:
         lo = dt.datetime.combine(self.start, dt.time())
         hi = dt.datetime.combine(self.end + dt.timedelta(days=1), dt.time())
-        return df.where((F.col(ts) >= ntz(lo)) & (F.col(ts) < ntz(hi))) \
-                 .withColumn("period", F.lit(self.snapshot_from))
+        return df.where((F.col(ts) >= ntz(lo)) & (F.col(ts) < ntz(hi)))
 
     def tag_hierarchy(self, df: DataFrame) -> DataFrame:
-        return df.where((F.col("file_date") >= F.lit(self.snapshot_from)) & (F.col("file_date") < F.lit(self.snapshot_until))) \
-                 .withColumn("period", F.lit(self.snapshot_from))
+        return df.where((F.col("file_date") >= F.lit(self.snapshot_from)) & (F.col("file_date") < F.lit(self.snapshot_until)))
 
     def tag_calendar(self, df: DataFrame) -> DataFrame:
         # Full-timestamp comparison: a row on the end date carrying a time of day is outside.
         lo = dt.datetime.combine(self.start, dt.time())
         hi = dt.datetime.combine(self.end, dt.time())
-        return df.where((F.col("processdate") >= ntz(lo)) & (F.col("processdate") <= ntz(hi))) \
-                 .withColumn("period", F.lit(self.snapshot_from))
+        return df.where((F.col("processdate") >= ntz(lo)) & (F.col("processdate") <= ntz(hi)))
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,8 @@ class MonthlyPeriods:
 
     months: tuple[dt.date, ...]
 
+    keys = ("period",)
+
     def _in_months(self, month_col: Column) -> Column:
         return month_col.isin([F.lit(m) for m in self.months])
 

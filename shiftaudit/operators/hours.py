@@ -27,7 +27,11 @@ from pyspark.sql import functions as F
 from shiftaudit.functions.timecalc import punch_minutes_col
 
 SNAPSHOT_COLS = ["company_id", "am", "rm", "dm", "sm", "store_id", "store_name"]
-STORE_KEY = ["period", "company_id", "store_id"]
+
+
+def store_key(periods) -> list[str]:
+    """Store identity within the period keys: (period?, company_id, store_id)."""
+    return [*periods.keys, "company_id", "store_id"]
 
 
 # ---------------------------------------------------------------- rounding
@@ -58,16 +62,16 @@ def punch_minutes(punches: DataFrame) -> DataFrame:
 
 def store_snapshot(hierarchy: DataFrame, periods) -> DataFrame:
     """Distinct seven-column hierarchy versions of the snapshot month, per period."""
-    return periods.tag_hierarchy(hierarchy).select("period", *SNAPSHOT_COLS).distinct()
+    return periods.tag_hierarchy(hierarchy).select(*periods.keys, *SNAPSHOT_COLS).distinct()
 
 
-def store_factors(snapshot: DataFrame) -> DataFrame:
+def store_factors(snapshot: DataFrame, periods) -> DataFrame:
     """Per snapshot store: number of versions, of distinct (am,rm,dm) and of distinct (am,rm).
 
     These are the multiplicities the source report applies through its joins.
     Versions per store are few, so collecting them per key is bounded.
     """
-    return snapshot.groupBy(*STORE_KEY).agg(
+    return snapshot.groupBy(*store_key(periods)).agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.size(F.collect_set(F.struct("am", "rm", "dm"))).cast("bigint").alias("n_district"),
         F.size(F.collect_set(F.struct("am", "rm"))).cast("bigint").alias("n_region"),
@@ -79,21 +83,21 @@ def qualifying_punches(punches: DataFrame, monitoring: DataFrame, factors: DataF
     p = periods.tag_punches(
         punches.select("company_id", "storemonitoringid", "employee_id", "punchintime", "punchouttime")
     ).select(
-        "period", "company_id", "storemonitoringid", "employee_id",
+        *periods.keys, "company_id", "storemonitoringid", "employee_id",
         punch_minutes_col(F.col("punchintime"), F.col("punchouttime")).alias("minutes"),
     )
     m = monitoring.select("company_id", "storemonitoringid", "monitoringfordate", "store_id")
-    return p.join(m, ["company_id", "storemonitoringid"]).join(factors, STORE_KEY)
+    return p.join(m, ["company_id", "storemonitoringid"]).join(factors, store_key(periods))
 
 
-def store_day_raw(qp: DataFrame) -> DataFrame:
+def store_day_raw(qp: DataFrame, key: list[str]) -> DataFrame:
     """Raw minutes per (store, monitoring date); a null date is its own row."""
-    return qp.groupBy(*STORE_KEY, "monitoringfordate").agg(F.sum("minutes").alias("raw_minutes"))
+    return qp.groupBy(*key, "monitoringfordate").agg(F.sum("minutes").alias("raw_minutes"))
 
 
-def store_stats(day_raw: DataFrame) -> DataFrame:
+def store_stats(day_raw: DataFrame, key: list[str]) -> DataFrame:
     """Per store: monitored days d (distinct non-null dates), day rows r, raw minute total."""
-    return day_raw.groupBy(*STORE_KEY).agg(
+    return day_raw.groupBy(*key).agg(
         F.count("monitoringfordate").alias("monitor_days"),
         F.count(F.lit(1)).alias("day_rows"),
         F.sum("raw_minutes").alias("raw_minutes"),
@@ -105,16 +109,17 @@ def open_calendar(calendar: DataFrame, factors: DataFrame, periods) -> DataFrame
     cal = periods.tag_calendar(
         calendar.where(F.col("isclosed") == 0).select("company_id", "store_id", "processdate")
     )
-    per_day = cal.groupBy(*STORE_KEY, "processdate").agg(F.count(F.lit(1)).alias("rows"))
-    return per_day.join(factors.select(*STORE_KEY, "n_versions"), STORE_KEY)
+    key = store_key(periods)
+    per_day = cal.groupBy(*key, "processdate").agg(F.count(F.lit(1)).alias("rows"))
+    return per_day.join(factors.select(*key, "n_versions"), key)
 
 
-def open_days(open_cal: DataFrame) -> DataFrame:
+def open_days(open_cal: DataFrame, key: list[str]) -> DataFrame:
     """Per store: distinct open timestamps and raw open rows x versions."""
-    return open_cal.groupBy(*STORE_KEY, "n_versions").agg(
+    return open_cal.groupBy(*key, "n_versions").agg(
         F.count(F.lit(1)).alias("open_days"),
         F.sum("rows").alias("open_rows"),
-    ).select(*STORE_KEY, "open_days", (F.col("open_rows") * F.col("n_versions")).alias("total_days"))
+    ).select(*key, "open_days", (F.col("open_rows") * F.col("n_versions")).alias("total_days"))
 
 
 class HoursInputs:
@@ -122,53 +127,55 @@ class HoursInputs:
 
     def __init__(self, hierarchy, monitoring, punches, calendar, periods):
         self.periods = periods
+        self.pk = list(periods.keys)
+        self.key = store_key(periods)
         self.snapshot = store_snapshot(hierarchy, periods)
-        self.factors = store_factors(self.snapshot)
+        self.factors = store_factors(self.snapshot, periods)
         self.qp = qualifying_punches(punches, monitoring, self.factors, periods)
-        self.day_raw = store_day_raw(self.qp)
-        self.stats = store_stats(self.day_raw)
-        self.open = open_days(open_calendar(calendar, self.factors, periods))
+        self.day_raw = store_day_raw(self.qp, self.key)
+        self.stats = store_stats(self.day_raw, self.key)
+        self.open = open_days(open_calendar(calendar, self.factors, periods), self.key)
 
     # Component results -----------------------------------------------------
 
     def employee_store_day_minutes(self) -> DataFrame:
-        grouped = self.qp.groupBy(*STORE_KEY, "storemonitoringid", "monitoringfordate", "employee_id", "n_versions") \
+        grouped = self.qp.groupBy(*self.key, "storemonitoringid", "monitoringfordate", "employee_id", "n_versions") \
                          .agg(F.sum("minutes").alias("raw"))
-        return grouped.select("period", "company_id", "storemonitoringid", "monitoringfordate", "store_id",
+        return grouped.select(*self.pk, "company_id", "storemonitoringid", "monitoringfordate", "store_id",
                               "employee_id", (F.col("raw") * F.col("n_versions")).alias("minutes"))
 
     def store_day_minutes(self, grain: str = "district") -> DataFrame:
         factor = "n_district" if grain == "district" else "n_region"
-        return self.day_raw.join(self.factors.select(*STORE_KEY, factor), STORE_KEY) \
-                   .select("period", "company_id", "monitoringfordate", "store_id",
+        return self.day_raw.join(self.factors.select(*self.key, factor), self.key) \
+                   .select(*self.pk, "company_id", "monitoringfordate", "store_id",
                            (F.col("raw_minutes") * F.col(factor)).alias("minutes"))
 
     def store_monitor_days(self) -> DataFrame:
-        return self.stats.select(*STORE_KEY, "monitor_days")
+        return self.stats.select(*self.key, "monitor_days")
 
     def store_open_days_distinct(self) -> DataFrame:
-        return self.open.select(*STORE_KEY, "open_days")
+        return self.open.select(*self.key, "open_days")
 
     def store_open_days_raw(self) -> DataFrame:
-        return self.factors.select(*STORE_KEY).join(self.open.select(*STORE_KEY, "total_days"), STORE_KEY, "left") \
-                   .select(*STORE_KEY, F.coalesce("total_days", F.lit(0)).cast("bigint").alias("total_days"))
+        return self.factors.select(*self.key).join(self.open.select(*self.key, "total_days"), self.key, "left") \
+                   .select(*self.key, F.coalesce("total_days", F.lit(0)).cast("bigint").alias("total_days"))
 
     # Reports -----------------------------------------------------------------
 
     def _employee_store_minutes(self) -> DataFrame:
         """Minutes per (store, employee), already multiplied by the store's versions."""
-        return self.qp.groupBy(*STORE_KEY, "employee_id", "n_versions").agg(F.sum("minutes").alias("raw")) \
-                   .select(*STORE_KEY, "employee_id", (F.col("raw") * F.col("n_versions")).alias("minutes"))
+        return self.qp.groupBy(*self.key, "employee_id", "n_versions").agg(F.sum("minutes").alias("raw")) \
+                   .select(*self.key, "employee_id", (F.col("raw") * F.col("n_versions")).alias("minutes"))
 
     def _day_columns(self, df: DataFrame) -> DataFrame:
-        days = self.stats.select(*STORE_KEY, F.col("monitor_days").alias("monitordays"))
+        days = self.stats.select(*self.key, F.col("monitor_days").alias("monitordays"))
         total = self.store_open_days_raw().withColumnRenamed("total_days", "totaldays")
-        return df.join(days, STORE_KEY, "left").join(total, STORE_KEY, "left")
+        return df.join(days, self.key, "left").join(total, self.key, "left")
 
     def employee_hours(self, employees: DataFrame) -> DataFrame:
         emp = employees.select("company_id", "employee_id", F.col("username").alias("employeename"))
-        rows = self._employee_store_minutes().join(self.snapshot, STORE_KEY).join(emp, ["company_id", "employee_id"])
-        keys = ["period", *SNAPSHOT_COLS, "employee_id", "employeename"]
+        rows = self._employee_store_minutes().join(self.snapshot, self.key).join(emp, ["company_id", "employee_id"])
+        keys = [*self.pk, *SNAPSHOT_COLS, "employee_id", "employeename"]
         grouped = rows.groupBy(*keys).agg(F.sum("minutes").alias("minutes"))
         out = self._day_columns(grouped)
         return out.select(*keys, hours_from_minutes(F.col("minutes")).alias("netcamerahours"),
@@ -178,27 +185,27 @@ class HoursInputs:
         # Inner join to employees: unknown employees drop, repeated ids count k times.
         emp_rows = employees.groupBy("company_id", "employee_id").agg(F.count(F.lit(1)).alias("k"))
         per_store = self._employee_store_minutes().join(emp_rows, ["company_id", "employee_id"]) \
-                        .groupBy(*STORE_KEY).agg(F.sum(F.col("minutes") * F.col("k")).alias("minutes"))
-        rows = per_store.join(self.snapshot, STORE_KEY)
+                        .groupBy(*self.key).agg(F.sum(F.col("minutes") * F.col("k")).alias("minutes"))
+        rows = per_store.join(self.snapshot, self.key)
         out = self._day_columns(rows)
-        return out.select("period", *SNAPSHOT_COLS, hours_from_minutes(F.col("minutes")).alias("netcamerahours"),
+        return out.select(*self.pk, *SNAPSHOT_COLS, hours_from_minutes(F.col("minutes")).alias("netcamerahours"),
                           F.col("monitordays").cast("bigint"), F.coalesce("totaldays", F.lit(0)).cast("bigint").alias("totaldays"))
 
     def _rollup(self, hierarchy_levels: list[str], factor: str, fan_out: bool) -> DataFrame:
-        d_rows = self.snapshot.select("period", "company_id", *hierarchy_levels, "store_id").distinct()
-        stats = self.stats.join(self.factors.select(*STORE_KEY, factor), STORE_KEY)
-        rows = d_rows.join(stats, STORE_KEY, "left").join(self.store_open_days_distinct(), STORE_KEY, "left")
+        d_rows = self.snapshot.select(*self.pk, "company_id", *hierarchy_levels, "store_id").distinct()
+        stats = self.stats.join(self.factors.select(*self.key, factor), self.key)
+        rows = d_rows.join(stats, self.key, "left").join(self.store_open_days_distinct(), self.key, "left")
         r = F.coalesce(F.col("day_rows"), F.lit(1)) if fan_out else F.lit(1)
         d = F.coalesce(F.col("monitor_days"), F.lit(0))
         o = F.coalesce(F.col("open_days"), F.lit(0))
         minutes = F.coalesce(F.col("raw_minutes"), F.lit(0)) * F.coalesce(F.col(factor), F.lit(0))
-        return rows.groupBy("period", "company_id", *hierarchy_levels).agg(
+        return rows.groupBy(*self.pk, "company_id", *hierarchy_levels).agg(
             F.sum(minutes).alias("minutes"), F.sum(d * r).alias("days"), F.sum(o * r).alias("open"),
         )
 
     def district_hours(self, fan_out: bool = True) -> DataFrame:
         g = self._rollup(["am", "rm", "dm"], "n_district", fan_out)
-        return g.select("period", "company_id", "am", "rm", "dm",
+        return g.select(*self.pk, "company_id", "am", "rm", "dm",
                         hours_from_minutes(F.col("minutes")).alias("districttotalhours"),
                         F.col("days").cast("bigint").alias("districtmonitordays"),
                         F.col("open").cast("bigint").alias("districttotalopendays"),
@@ -206,16 +213,16 @@ class HoursInputs:
 
     def region_hours(self, fan_out: bool = True) -> DataFrame:
         g = self._rollup(["am", "rm"], "n_region", fan_out)
-        return g.select("period", "company_id", "am", "rm",
+        return g.select(*self.pk, "company_id", "am", "rm",
                         hours_from_minutes(F.col("minutes")).alias("regionaltotalhours"),
                         F.col("days").cast("bigint").alias("regionalmonitordays"),
                         F.col("open").cast("bigint").alias("regionaltotalopendays"),
                         percent_2dp(F.col("days"), F.col("open")).alias("regionalmonitoredpercent"))
 
 
-def hierarchy_changes(snapshot: DataFrame) -> DataFrame:
+def hierarchy_changes(snapshot: DataFrame, periods) -> DataFrame:
     """Stores with two or more hierarchy versions in the month (hours get multiplied)."""
-    return snapshot.groupBy(*STORE_KEY).agg(
+    return snapshot.groupBy(*store_key(periods)).agg(
         F.count(F.lit(1)).alias("versions"),
         F.size(F.collect_set(F.struct("dm"))).cast("bigint").alias("distinct_dm"),
         F.size(F.collect_set(F.struct("sm"))).cast("bigint").alias("distinct_sm"),

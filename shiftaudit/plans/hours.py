@@ -40,7 +40,7 @@ def hierarchy_changes(spark: SparkSession, base_dir: str, end_date=None) -> Data
     """Stores with more than one hierarchy version in the report month."""
     period = resolve_period(None, end_date)
     t = Tables(spark, base_dir)
-    return H.hierarchy_changes(H.store_snapshot(t.store_hierarchy, period)).drop("period")
+    return H.hierarchy_changes(H.store_snapshot(t.store_hierarchy, period), period)
 
 
 def punch_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
