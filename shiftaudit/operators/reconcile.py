@@ -286,7 +286,8 @@ def report_records(report: DataFrame, pairs: DataFrame) -> DataFrame:
     hours = F.coalesce(F.col("netcamerahours").cast("double"), F.lit(0.0))
     recs = report.select(
         F.col("company_id").alias("companyid"),
-        F.struct("store_id", "employee_id", "sm", "am").alias("pos"),
+        F.struct(F.col("store_id").alias("a"), F.col("employee_id").alias("b"),
+                 F.col("sm").alias("c"), F.col("am").alias("d")).alias("pos"),
         js_trim(F.coalesce(F.col("rm"), F.lit(""))).alias("rm"), js_trim(F.coalesce(F.col("dm"), F.lit(""))).alias("dm"),
         js_trim(F.coalesce(F.col("store_name"), F.lit(""))).alias("store_name"),
         js_trim(F.coalesce(F.col("employeename"), F.lit(""))).alias("user_name"),
@@ -302,12 +303,19 @@ def _exact_percent(num: Column, den: Column) -> Column:
     return F.when(den > 0, hundredths.cast("double") / F.lit(100.0)).otherwise(F.lit(0.0))
 
 
+def _order_key(df: DataFrame) -> DataFrame:
+    """Give ``pos`` one struct type on every side so both sides share one plan."""
+    if df.schema["pos"].dataType.typeName() == "struct":
+        return df
+    return df.withColumn("pos", F.struct(
+        F.col("pos").cast("bigint").alias("a"), F.lit(None).cast("bigint").alias("b"),
+        F.lit(None).cast("string").alias("c"), F.lit(None).cast("string").alias("d")))
+
+
 def reconcile_two(db: DataFrame, portal: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(pairs, kept records, differences) for two record sets; only pairs present on both sides."""
-    db_kept, portal_kept = kept_records(db), kept_records(portal)
     pairs = db.select(*KEYS).distinct().join(portal.select(*KEYS).distinct(), KEYS)
-    db_first = dedup_first(db_kept).join(pairs, KEYS, "left_semi")
-    portal_first = dedup_first(portal_kept).join(pairs, KEYS, "left_semi")
-    diffs = compare_sides(db_first, portal_first)
-    kept = db_kept.select(*KEYS, "side").unionByName(portal_kept.select(*KEYS, "side")).join(pairs, KEYS, "left_semi")
+    cols = [*KEYS, "side", "pos", *RECORD_COLS, "key"]
+    both = _order_key(db).select(*cols).unionByName(_order_key(portal).select(*cols)).join(pairs, KEYS, "left_semi")
+    kept, first, diffs = reconcile(both)
     return pairs, kept, diffs

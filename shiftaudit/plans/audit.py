@@ -48,13 +48,15 @@ def page_vs_export_reconcile(spark, base_dir) -> DataFrame:
     return diffs
 
 
-def _report_vs_page(spark, base_dir, start_date, end_date, run_id):
+def _report_vs_page(spark, base_dir, start_date, end_date, run_id, x=None, report=None):
+    """(pairs, kept, differences) of the employee report vs the newest page per run and tenant."""
     pages = Tables(spark, base_dir).report_pages
     if run_id is not None:
         pages = pages.where(F.col("run_id") == run_id)
-    x = extraction(spark, base_dir)
+    x = x or extraction(spark, base_dir)
     portal = materialize(C.page_records(x.extracted(), pages))
-    report = hours.employee_hours_report(spark, base_dir, start_date, end_date)
+    if report is None:
+        report = hours.employee_hours_report(spark, base_dir, start_date, end_date)
     db = materialize(C.report_records(report, portal.select(*C.KEYS)))
     return C.reconcile_two(db, portal)
 
@@ -73,11 +75,12 @@ def audit_all_tenants(spark, base_dir, start_date=None, end_date=None) -> DataFr
     the run.
     """
     registry = RegistryInputs(spark, base_dir).registry().select("companyid").distinct()
-    pairs, kept, diffs = _report_vs_page(spark, base_dir, start_date, end_date, None)
+    # One extraction and one report feed both the reconciliation and the counts.
+    x = extraction(spark, base_dir)
+    report = materialize(hours.employee_hours_report(spark, base_dir, start_date, end_date))
+    pairs, kept, diffs = _report_vs_page(spark, base_dir, start_date, end_date, None, x, report)
     stats = C.reconcile_stats(pairs, kept, diffs)
-    report = hours.employee_hours_report(spark, base_dir, start_date, end_date)
     report_rows = report.groupBy(F.col("company_id").alias("companyid")).agg(F.count(F.lit(1)).alias("report_rows"))
-    x = extraction(spark, base_dir)
     pages = Tables(spark, base_dir).report_pages
     newest = C.newest_pages(pages)
     acc = x.accounting().join(newest, "page_id")
@@ -103,11 +106,13 @@ def write_audit(spark: SparkSession, base_dir: str, out_dir: str, run_ts_ms: int
     document); differences and statuses are appended under this run's
     timestamp, so earlier runs stay readable.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     docs = db_export_envelopes(spark, base_dir, start_date, end_date)
-    docs.write.mode("overwrite").partitionBy("company_id").json(f"{out_dir}/db_exports")
+    # Dynamic partition overwrite: only the tenants written now replace their previous document.
+    docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("company_id").json(f"{out_dir}/db_exports")
     report_html_render(spark, base_dir, start_date, end_date).select("company_id", "html") \
-        .write.mode("overwrite").partitionBy("company_id").text(f"{out_dir}/html")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("company_id").text(f"{out_dir}/html")
     stamp = F.lit(run_ts_ms).cast("bigint").alias("run_ts")
     report_vs_page_reconcile(spark, base_dir, start_date, end_date).select(stamp, "*") \
         .write.mode("append").partitionBy("run_ts", "companyid").parquet(f"{out_dir}/differences")

@@ -27,6 +27,24 @@ JOB_SETTINGS = {
 }
 
 
+# Upper bound on the text of a query plan kept for logs and listeners.  Plans
+# that read persisted intermediates embed those plans' text; without a bound
+# the driver can spend its heap on strings.
+PLAN_STRING_LIMIT = 100_000
+
+
+def bound_plan_strings(spark: SparkSession) -> None:
+    """Cap the plan text the session builds for listeners and logs."""
+    try:
+        text = spark.conf.get("spark.sql.maxPlanStringLength") or ""
+    except Exception:  # unset or unreadable: treat as unbounded
+        text = ""
+    digits = "".join(ch for ch in text if ch.isdigit())
+    current = int(digits) if digits else 2**31 - 1
+    if current > PLAN_STRING_LIMIT:
+        spark.conf.set("spark.sql.maxPlanStringLength", str(PLAN_STRING_LIMIT))
+
+
 def build_session(master: str = "local[*]", app_name: str = "shiftaudit", shuffle_partitions: int = 8,
                   driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings; UI off."""
@@ -42,7 +60,9 @@ def build_session(master: str = "local[*]", app_name: str = "shiftaudit", shuffl
     )
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    bound_plan_strings(spark)
+    return spark
 
 
 def apply_job_settings(spark: SparkSession) -> None:
@@ -55,13 +75,16 @@ def apply_job_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and stream state.
 
-    Uses ``spark.checkpoint.dir`` when the cluster sets it.  Otherwise a fresh
-    folder is created under the system temp dir and recorded in the session,
-    which is only meant for local runs.
+    Uses ``spark.checkpoint.dir`` when the cluster sets it.  Only a local
+    session (tests, a laptop) falls back to a fresh folder under the system
+    temp dir; on a cluster the setting must name a shared folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="shiftaudit-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -87,6 +110,7 @@ def materialize(df: DataFrame) -> DataFrame:
     short and are recomputed from lineage if an executor is lost, so the job
     survives executor loss.
     """
+    bound_plan_strings(df.sparkSession)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept

@@ -116,8 +116,7 @@ def parsed_files(export_files: DataFrame) -> DataFrame:
     When the input arrives in fewer partitions than the cluster has cores,
     files are spread over the cores first so the parse runs in parallel.
     """
-    spark = export_files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = export_files.sparkSession.sparkContext.defaultParallelism
     if export_files.rdd.getNumPartitions() < cores:
         export_files = export_files.repartition(cores, "file_path")
     return export_files.withColumn("doc", parse_body(F.col("body"))).drop("body")

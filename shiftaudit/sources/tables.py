@@ -86,6 +86,9 @@ class Tables:
     """Lazy accessor: ``Tables(spark, base).punches`` reads the punches table."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        from shiftaudit.session import bound_plan_strings
+
+        bound_plan_strings(spark)
         self.spark = spark
         self.base_dir = base_dir
 
