@@ -2,7 +2,8 @@
 
 The audited tool runs in JavaScript, whose white-space class and ``trim``
 cover NBSP and the other Unicode spaces, while Java's ``\\s`` and Spark's
-``trim`` do not.  The explicit class below restores the JavaScript meaning.
+``trim`` do not.  The explicit character set below restores the JavaScript
+meaning.
 Numbers are parsed leniently (strip percent signs, commas and spaces, read
 the longest leading number, else zero) and printed in JavaScript's shortest
 form (``10``, ``0.5``).
@@ -15,13 +16,9 @@ from pyspark.sql import functions as F
 
 # JavaScript white space: tab, LF, VT, FF, CR, space, NBSP, OGHAM SPACE MARK,
 # U+2000..U+200A, LINE/PARAGRAPH SEPARATOR, NNBSP, MMSP, IDEOGRAPHIC SPACE, BOM.
-JS_SPACE = "\\t\\n\\x0B\\f\\r \\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000\\uFEFF"
-# Zero-width characters removed from matching keys: ZWSP, ZWNJ, ZWJ, BOM.
-ZERO_WIDTH = "\\u200B-\\u200D\\uFEFF"
-
-# The same characters as literal strings, for character-set functions (btrim, translate).
 JS_SPACE_CHARS = "\t\n\x0b\x0c\r \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) \
     + "\u2028\u2029\u202f\u205f\u3000\ufeff"
+# Zero-width characters removed from matching keys: ZWSP, ZWNJ, ZWJ, BOM.
 ZERO_WIDTH_CHARS = "\u200b\u200c\u200d\ufeff"
 
 # Longest leading decimal number: sign, digits, optional fraction, optional exponent.
@@ -77,33 +74,6 @@ def js_number_text(c: Column) -> Column:
             .otherwise(java)
 
 
-def pick_text(fields: Column, candidates: list[str]) -> Column:
-    """First candidate member with a non-blank value: exact names, then ignoring case.
-
-    Ignoring case, the last member whose lower-cased name equals the
-    candidate's is the one considered, as when keys are folded into one map.
-    """
-    exact = [F.when(~is_blank(fields[name]), fields[name]) for name in candidates]
-    folded = []
-    for name in candidates:
-        same = F.map_filter(fields, _key_is(name.lower()))
-        last = F.element_at(F.map_values(same), -1)
-        folded.append(F.when(F.size(same) > 0, F.when(~is_blank(last), last)))
-    return F.coalesce(*exact, *folded)
-
-
-def _key_is(lowered: str):
-    def predicate(k: Column, v: Column) -> Column:
-        return F.lower(k) == F.lit(lowered)
-    return predicate
-
-
-def first_number(fields: Column, names: list[str]) -> Column:
-    """Parse the first of the named members that is present and non-blank; 0 if none."""
-    picks = [pick_text(fields, [n]) for n in names]
-    return F.coalesce(*[F.when(p.isNotNull(), parse_number(p)) for p in picks], F.lit(0.0))
-
-
 def js_round_percent(num: Column, den: Column) -> Column:
     """round(num/den*100, 2) half up as JavaScript computes it; 0 when den <= 0."""
     return F.when(den > 0, F.floor(num / den * F.lit(10000.0) + F.lit(0.5)) / F.lit(100.0)).otherwise(F.lit(0.0))

@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 
 SESSION_TTL_SECONDS = 30 * 60
 
-OUTPUT_COLS = ["session_id", "finalize_message_id", "client_name", "client_id", "headers", "total_rows",
-               "row_count", "complete", "rows", "started_at", "finalized_at", "transfer_seconds"]
-
-
 def _ordered(messages: DataFrame) -> DataFrame:
     """Distinct messages with the opening start of each and its expiry flag."""
     m = messages.dropDuplicates(["message_id"])
