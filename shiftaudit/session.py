@@ -13,7 +13,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; applied with setdefault semantics so a cluster
@@ -101,24 +100,22 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Keep ``df`` after its first computation for the other branches of a plan.
-
-    Used where a costly step (parsing documents in Python) feeds several
-    branches: without it every branch would repeat the step.  The cache is
-    filled by one pass right away, so parallel stages of the later plan never
-    race to compute the same blocks.  Blocks spill to disk when memory is
-    short and are recomputed from lineage if an executor is lost, so the job
-    survives executor loss.
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a costly step (parsing documents in Python, a long chain of
+    normalisation) feeds several branches: each branch then reads the written
+    rows instead of repeating the step.  Cutting the lineage also keeps later
+    plans small: they start from a scan of the written rows rather than
+    carrying the whole upstream plan.  The copy lives in ``spark.checkpoint.dir``
+    (a shared folder on a cluster), so it survives the loss of any executor.
     """
-    bound_plan_strings(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    return cut_lineage(df)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
     spark = df.sparkSession
+    bound_plan_strings(spark)
     root = checkpoint_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
