@@ -1,6 +1,6 @@
 """Text and number rules of the reconciliation, as Spark Column expressions.
 
-The audited tool runs in JavaScript, whose white-space class and ``trim``
+The portal and the audit runs use JavaScript, whose white-space class and ``trim``
 cover NBSP and the other Unicode spaces, while Java's ``\\s`` and Spark's
 ``trim`` do not.  The explicit character set below restores the JavaScript
 meaning.

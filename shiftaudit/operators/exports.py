@@ -1,6 +1,6 @@
 """Locate each client's export files per run, and read the run records.
 
-Name matching follows the audit tool's cascade.  Database exports: exact
+Name matching follows the naming cascade of the audit runs.  Database exports: exact
 sanitised file name, then the underscore form, then the client name written
 inside the document.  Portal exports: file-name prefix, then file-name
 containment, then the name inside the document, with a soft preference for

@@ -7,7 +7,7 @@ All four reports share three inputs computed once per plan:
   joined to their monitoring record and restricted to snapshot stores;
 * the open calendar - open calendar rows of snapshot stores in the period.
 
-The reports keep the multiplicities of the source report on purpose: a store
+The reports keep the multiplicities of the published report on purpose: a store
 with n hierarchy versions in the month carries n times its minutes, and the
 district/region rollups multiply each store's day counts by its number of
 monitored-day rows (``r``).  Instead of materialising those fan-outs, the
@@ -68,7 +68,7 @@ def store_snapshot(hierarchy: DataFrame, periods) -> DataFrame:
 def store_factors(snapshot: DataFrame, periods) -> DataFrame:
     """Per snapshot store: number of versions, of distinct (am,rm,dm) and of distinct (am,rm).
 
-    These are the multiplicities the source report applies through its joins.
+    These are the multiplicities the published report applies through its joins.
     Versions per store are few, so collecting them per key is bounded.
     """
     return snapshot.groupBy(*store_key(periods)).agg(

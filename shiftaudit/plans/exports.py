@@ -96,7 +96,7 @@ def write_export_rows(spark: SparkSession, base_dir: str, out_dir: str) -> int:
     return int(obs.get.get("skipped", 0))
 
 
-# --------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------- equivalent SQL
 
 _CLIENTS = """
 names AS (SELECT companyid, arg_min(companyname, hub) AS client_name FROM hub_companies

@@ -96,12 +96,12 @@ def store_hours_report(spark, base_dir, start_date=None, end_date=None) -> DataF
 
 
 def district_hours_report(spark, base_dir, start_date=None, end_date=None) -> DataFrame:
-    """District rollup with the source report's per-day fan-out of day counts."""
+    """District rollup with the published report's per-day fan-out of day counts."""
     return _period_inputs(spark, base_dir, start_date, end_date).district_hours(fan_out=True).drop("period")
 
 
 def region_hours_report(spark, base_dir, start_date=None, end_date=None) -> DataFrame:
-    """Region rollup with the source report's per-day fan-out of day counts."""
+    """Region rollup with the published report's per-day fan-out of day counts."""
     return _period_inputs(spark, base_dir, start_date, end_date).region_hours(fan_out=True).drop("period")
 
 
@@ -130,7 +130,7 @@ def employee_hours_backfill(spark, base_dir, months=None) -> DataFrame:
     return out.withColumnRenamed("period", "period_month")
 
 
-# --------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------- equivalent SQL
 
 _PARAMS = """p AS (SELECT CAST(date_trunc('month', current_date) AS DATE) AS s, current_date AS e)"""
 _SNAP = """snap AS (

@@ -55,7 +55,7 @@ def chunk_rejects(spark, base_dir) -> DataFrame:
     return CH.rejects(Tables(spark, base_dir).chunk_messages)
 
 
-# --------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------- equivalent SQL
 
 _LINES = """
 names AS (SELECT companyid, arg_min(companyname, hub) AS companyname FROM hub_companies

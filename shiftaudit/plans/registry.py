@@ -104,7 +104,7 @@ def write_registry(spark: SparkSession, base_dir: str, registry_root: str, versi
     return target
 
 
-# --------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------- equivalent SQL
 
 _HUB_ROWS = """
 hub_rows AS (

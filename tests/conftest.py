@@ -36,11 +36,11 @@ def odd_dir() -> str:
 
 @pytest.fixture(scope="session")
 def duck_small(small_dir):
-    from oracle import duck
+    from sql_compare import duck
     return duck(small_dir)
 
 
 @pytest.fixture(scope="session")
 def duck_odd(odd_dir):
-    from oracle import duck
+    from sql_compare import duck
     return duck(odd_dir)

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from oracle import compare
+from sql_compare import compare
 from shiftaudit.plans import exports
 from shiftaudit.sources.export_docs import parse_document
 

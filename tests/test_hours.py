@@ -1,4 +1,4 @@
-"""Hours reports: equal to their reference SQL, and the multiplicity rules on hand-made rows."""
+"""Hours reports: equal to their equivalent SQL, and the multiplicity rules on hand-made rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import compare
+from sql_compare import compare
 from shiftaudit.functions.timecalc import MonthlyPeriods, Period, resolve_period
 from shiftaudit.operators import hours as H
 from shiftaudit.plans import hours

@@ -1,4 +1,4 @@
-"""Log-line and chunk-transfer jobs: reference SQL, hand-made sessions, streams equal to batch."""
+"""Log-line and chunk-transfer jobs: equivalent SQL, hand-made sessions, streams equal to batch."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from oracle import compare, rows_of_spark
+from sql_compare import compare, rows_of_spark
 from shiftaudit.operators import chunks as CH
 from shiftaudit.plans import logs
 

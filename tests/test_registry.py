@@ -1,11 +1,11 @@
-"""Tenant registry jobs against their reference SQL, plus URL rules on hand-made rows."""
+"""Tenant registry jobs against their equivalent SQL, plus URL rules on hand-made rows."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import compare
+from sql_compare import compare
 from shiftaudit.operators import registry as R
 from shiftaudit.plans import registry
 
