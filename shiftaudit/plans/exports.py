@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shiftaudit.operators import exports as X
 from shiftaudit.operators.registry import client_names
-from shiftaudit.session import materialize
+from shiftaudit.session import shared
 from shiftaudit.sources import export_docs as D
-from shiftaudit.sources.tables import Tables
+from shiftaudit.sources.tables import Tables, table_path
 
 
 class ExportInputs:
@@ -24,7 +24,8 @@ class ExportInputs:
         self.hub_companies = t.hub_companies
         # The parsed documents feed the row scan and every resolution cascade;
         # keeping them after the first pass means each body is parsed once.
-        self.parsed = materialize(D.parsed_files(t.export_files))
+        self.parsed = shared(spark, "parsed_export_files", [table_path(base_dir, "export_files")],
+                             lambda: D.parsed_files(t.export_files))
         self.clients = X.clients_with_keys(client_names(t.hub_companies))
 
     def db_exports(self) -> DataFrame:

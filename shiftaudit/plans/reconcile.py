@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shiftaudit.operators import reconcile as C
 from shiftaudit.plans.exports import ExportInputs
-from shiftaudit.session import materialize
+from shiftaudit.session import shared
+from shiftaudit.sources.tables import table_path
 from shiftaudit.sources import export_docs as D
 
 
@@ -24,7 +25,9 @@ class ReconcileInputs:
             self.portal_files.select("run_id", "companyid"), ["run_id", "companyid"])
         # Normalised records feed the noise filter, dedup, comparison and stats;
         # they are kept once so each of those plans starts from them.
-        self.records = materialize(C.normalized_records(self.rows, self.db_files, self.portal_files))
+        inputs = [table_path(base_dir, n) for n in ("export_files", "hub_companies")]
+        self.records = shared(spark, "normalized_records", inputs,
+                              lambda: C.normalized_records(self.rows, self.db_files, self.portal_files))
 
     def reconciled(self):
         return C.reconcile(self.records)
