@@ -85,3 +85,36 @@ def test_archive_restart_writes_each_line_once(spark, small_dir, tmp_path):
     first = pipe.run_archive().count()
     again = LogPipeline(spark, small_dir, folder=str(tmp_path / "logs")).run_archive().count()
     assert first == again
+
+
+def test_client_status_rules(spark):
+    from shiftaudit.operators import logs as LG
+
+    # Made-up log lines of one audit run naming three clients.
+    lines = [
+        (1, 9, "stdout", "🔄 Alpha Shop: Starting"),
+        (2, 9, "stdout", "✅ Alpha Shop: Portal data extracted"),
+        (3, 9, "stdout", "✅ Alpha Shop: Hours query completed and saved"),
+        (4, 9, "stderr", "❌ Alpha Shop: upload failed"),
+        (5, 9, "stdout", "✅ Beta Mart: Report data extracted"),
+        (6, 9, "stdout", "✅ Beta Mart: DB extraction skipped"),
+        (7, 9, "stdout", "Gamma Foods: waiting for login"),
+        (8, 9, "stdout", "🔄 Delta Depot: Processing"),
+        (8, 9, "stdout", "🔄 Delta Depot: Processing"),
+    ]
+    ts = dt.datetime(2026, 12, 20, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(e, r, ts, t, x, None) for e, r, t, x in lines],
+                               "event_id bigint, run_id bigint, ts timestamp, type string, text string, code int")
+    clients = spark.createDataFrame([(1, "Alpha Shop"), (2, "Beta Mart"), (3, "Gamma Foods"), (4, "Delta Depot")],
+                                    "companyid bigint, companyname string")
+    matches = LG.client_matches(df, clients)
+    status = {r["companyid"]: (r["status"], r["message"]) for r in LG.client_status(matches).collect()}
+    assert status[1] == ("failed", "❌ Alpha Shop: upload failed")
+    assert status[2][0] == "ready"
+    assert status[3] == ("waiting", None)
+    assert status[4] == ("processing", "🔄 Delta Depot: Processing")
+    flags = {r["companyid"]: r["ready_event_id"] for r in LG.client_flags(matches).collect()}
+    assert flags == {1: 3, 2: 6, 3: None, 4: None}
+    summary = LG.status_summary(LG.client_status(matches)).first()
+    assert (summary["completed"], summary["failed"], summary["processing"], summary["waiting"], summary["label"]) == \
+        (1, 1, 1, 1, "1/4 completed")
