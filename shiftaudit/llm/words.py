@@ -117,3 +117,11 @@ def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     total = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * up[:-1], out=total[1:])
     return scramble((total[length:] - total[:-length]) * down[:len(words) - length + 1] + np.uint64(length))
+
+
+def hash_spans(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash of the ``lengths[i]`` words from ``starts[i]`` on."""
+    up, down = _gram_powers.upto(len(words) + 1)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:-1], out=total[1:])
+    return scramble((total[starts + lengths] - total[starts]) * down[starts] + lengths.astype(np.uint64))
