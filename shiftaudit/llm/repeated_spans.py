@@ -3,7 +3,8 @@
 The corpus is seen as a de Bruijn graph: an edge is a run of ``k`` words, and a
 text is a path of edges.  Of the edges under each window of ``window`` words,
 the one with the smallest hash stands for the window, so that equal windows
-always share an edge.  The windows in a row that share an edge form a *path*:
+always have the same edge.  The windows in a row with equal edges form a *path*
+(which may pass the edge more than once, as in "la la la"):
 
 * an edge met once in the corpus needs no further look;
 * where all occurrences of an edge lie on the same path (no branch), or a path
@@ -60,20 +61,23 @@ def _path_rows(window: int):
                 if not len(begins):
                     continue
                 under, owner = under[begins], owner[begins]
-                new = np.flatnonzero(np.concatenate([[True], (under[1:] != under[:-1]) | (owner[1:] != owner[:-1])]))
+                least = edges[under]
+                new = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])]))
                 counts = np.diff(np.append(new, len(begins)))
+                moves = np.concatenate([[0], np.cumsum(under[1:] != under[:-1])])
+                places = 1 + moves[new + counts - 1] - moves[new]
                 starts, docs = begins[new], owner[new]
                 take = pa.array(docs + first)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(take), batch.column("text_hash").take(take),
                     pa.array((starts - heads[docs]).astype(np.int32)), pa.array(counts.astype(np.int32)),
-                    pa.array(edges[under[new]].view(np.int64)),
+                    pa.array(places.astype(np.int32)), pa.array(least[new].view(np.int64)),
                     pa.array(hash_spans(words, starts, counts + (window - 1)).view(np.int64)),
-                ], ["doc_id", "text_hash", "start", "windows", "edge", "path"])
+                ], ["doc_id", "text_hash", "start", "windows", "places", "edge", "path"])
     return rows
 
 
-PATH_SCHEMA = "doc_id long, text_hash int, start int, windows int, edge long, path long"
+PATH_SCHEMA = "doc_id long, text_hash int, start int, windows int, places int, edge long, path long"
 
 
 def _covered(n_words: int, starts, counts, window: int) -> np.ndarray:
@@ -167,11 +171,11 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35, digest: bool = Fals
                        F.hash("text").alias("text_hash"))
     place = ["doc_id", "text_hash"]
     paths = stored(docs.select(*place, "text").mapInArrow(_path_rows(window), PATH_SCHEMA), "paths")
-    edges = paths.groupBy("edge").agg(F.count("*").alias("n")).where("n > 1").select("edge")
+    edges = paths.groupBy("edge").agg(F.sum("places").alias("n")).where("n > 1").select("edge")
     repeated = stored(paths.join(edges, "edge"), "repeated-edges")
 
-    known = stored(repeated.groupBy("edge", "path").agg(F.count("*").alias("n"), F.min(F.struct(*place, "start", "windows")).alias("one")), "distinct-paths")
-    branching = known.groupBy("edge").agg(F.count("*").alias("paths")).where("paths > 1").select("edge")
+    known = stored(repeated.groupBy("edge", "path").agg(F.count("*").alias("n"), F.max("places").alias("places"), F.min(F.struct(*place, "start", "windows")).alias("one")), "distinct-paths")
+    branching = known.groupBy("edge").agg(F.count("*").alias("paths"), F.max("places").alias("places")).where("paths > 1 or places > 1").select("edge")
     to_compare = known.join(branching, "edge").select("one.*", F.lit(True).alias("open"))
     whole = (repeated.join(known.where("n > 1").select("edge", "path"), ["edge", "path"])
              .select(*place, "start", "windows", F.lit(False).alias("open")))
