@@ -96,18 +96,16 @@ def _subset_rows(percent: int):
     return rows
 
 
-def _can_link(percent: int, a: str, b: str):
-    """False where sizes and counts of unshared shingles rule a link out."""
-    most = F.least(F.col(f"{a}.n") - F.col(f"{a}.own"), F.col(f"{b}.n") - F.col(f"{b}.own"))
-    return 100 * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``(a, b)`` of set ids whose sets really link."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add to pairs ``(a, b)`` of set ids the sets' sizes and how many shingles they share."""
     side = lambda s: sets.select(F.col("set_id").alias(s), F.col("shingles").alias(f"set_{s}"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
+            .select("a", "b", F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"), F.size(F.array_intersect("set_a", "set_b")).alias("shared")))
+
+
+def _links(shared, n_a, n_b, percent: int):
+    """Whether sets of these sizes link if they share that many."""
+    return 100 * shared >= percent * (n_a + n_b - shared)
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -140,25 +138,33 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     entries = stored(subsets.union(lists), "list-entries")
 
     # First every set against the one of its list that has least of its own ...
-    leaders = (entries.groupBy("key").agg(F.min(F.struct("own", "set_id", "n")).alias("m"), F.count("*").alias("entries"))
-               .where("entries > 1").select("key", "m.*"))
-    pairs = (entries.alias("x").join(leaders.alias("y"), F.col("x.key") == F.col("y.key"))
-             .where((F.col("x.set_id") != F.col("y.set_id")) & _can_link(percent, "x", "y"))
-             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    tried = stored(pairs, "leader-pairs")
-    links = stored(_verified(tried, sized, percent), "leader-links")
-
-    # ... then what is left: sets of one list that the links so far leave in different groups.
-    roots = components(links).withColumnRenamed("node", "set_id")
-    rooted = entries.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    open_lists = (rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                  .where("low <> high").select("key"))
-    rest = stored(rooted.join(open_lists, "key"), "open-lists")
-    more = (rest.alias("x").join(rest.alias("y"), F.col("x.key") == F.col("y.key"))
-            .where((F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root")) & _can_link(percent, "x", "y"))
-            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    return links.union(_verified(more, sized, percent))
+    leaders = (entries.groupBy("key").agg(F.min(F.struct("own", "set_id")).alias("m"), F.count("*").alias("entries"))
+               .where("entries > 1").select("key", F.col("m.set_id").alias("leader")))
+    led = entries.join(leaders, "key").withColumns({"a": F.least("set_id", "leader"), "b": F.greatest("set_id", "leader")})
+    compared = stored(_compared(led.where("a <> b").select("a", "b").distinct(), sized), "leader-pairs")
+    links = compared.where(_links(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+
+    # ... then the sets under one leader that these links leave in different groups.  What two sets share lies within
+    # what both share with their leader, or else among the shingles that are neither the leader's nor a set's own.
+    roots = stored(components(links), "leader-roots")
+    rooted = lambda df, node, root: (df.join(roots.select(F.col("node").alias(node), F.col("root").alias(root)), node, "left")
+                                     .withColumn(root, F.coalesce(root, node)))
+    members = rooted(led.select("leader", "set_id", "n", "own", "a", "b").distinct(), "set_id", "root")
+    open_lists = members.groupBy("leader").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("leader")
+    rest = (members.join(open_lists, "leader").join(compared, ["a", "b"], "left")
+            .join(roots.select(F.col("node").alias("leader"), F.col("root").alias("lead_root")), "leader", "left")
+            .withColumns({"shared": F.coalesce("shared", F.col("n") - F.col("own")), "lead_root": F.coalesce("lead_root", "leader")}))
+    rest = stored(rest.select("leader", "set_id", "root", "lead_root", "n", "shared", (F.col("n") - F.col("own") - F.col("shared")).alias("loose")), "open-lists")
+    best = rest.groupBy("leader").agg(F.max("shared").alias("most_shared"), F.max("loose").alias("most_loose"), F.min("n").alias("least_n"))
+    most = F.least("shared", "most_shared") + F.least("loose", "most_loose")
+    seeking = rest.where("root <> lead_root").join(best, "leader").where(_links(most, F.col("n"), F.col("least_n"), percent))
+    both = F.least("x.shared", "y.shared") + F.least("x.loose", "y.loose")
+    more = (seeking.alias("x").join(rest.alias("y"), F.col("x.leader") == F.col("y.leader"))
+            .where((F.col("x.root") != F.col("y.root")) & _links(both, F.col("x.n"), F.col("y.n"), percent))
+            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+            .join(compared, ["a", "b"], "left_anti"))
+    found = _compared(more, sized).where(_links(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    return links.union(found)
 
 
 def group_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
