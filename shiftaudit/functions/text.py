@@ -64,7 +64,9 @@ def js_number_text(c: Column) -> Column:
     plain decimal form with the shortest digits that round-trip.
     """
     java = c.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,10)").cast("string"), "0+$", ""), "[.]$", "")
+    # From the shortest text, so that no digit is cut or made up; 17 digits fit either way.
+    exact = F.when(F.abs(c) < 1, java.try_cast("decimal(38,26)").cast("string")).otherwise(java.try_cast("decimal(38,10)").cast("string"))
+    plain = F.regexp_replace(F.regexp_replace(exact, "0+$", ""), "[.]$", "")
     mid = (F.abs(c) >= F.lit(1e-3)) & (F.abs(c) < F.lit(1e7))
     short = F.regexp_replace(java, "[.]0$", "")
     return F.when(c.isNull(), F.lit(None)) \

@@ -68,7 +68,7 @@ def assemble(messages: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("order", F.coalesce("rows", F.array()).alias("rows")))).alias("parts"))
     out = fins.join(starts, keys).join(chunks, keys, "left")
     rows = F.flatten(F.transform(F.coalesce(F.col("parts"), F.array()), lambda p: p["rows"]))
-    seconds = F.round((F.col("finalized_at").cast("double") - F.col("started_at").cast("double")), 2)
+    seconds = F.round((F.unix_micros("finalized_at") - F.unix_micros("started_at")) / F.lit(1e6), 2)
     out = out.withColumn("rows", rows).withColumn("row_count", F.size("rows").cast("bigint"))
     return out.select(
         "session_id", "finalize_message_id", "client_name", "client_id", "headers", "total_rows", "row_count",

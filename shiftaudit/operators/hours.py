@@ -1,4 +1,4 @@
-"""Camera-hours reports: employee, store, district and region grain.
+"""Worked and monitored hours per employee, store, district, region and area manager.
 
 All four reports share three inputs computed once per plan:
 
@@ -191,20 +191,20 @@ class HoursInputs:
         return out.select(*self.pk, *SNAPSHOT_COLS, hours_from_minutes(F.col("minutes")).alias("netcamerahours"),
                           F.col("monitordays").cast("bigint"), F.coalesce("totaldays", F.lit(0)).cast("bigint").alias("totaldays"))
 
-    def _rollup(self, hierarchy_levels: list[str], factor: str, fan_out: bool) -> DataFrame:
+    def _rollup(self, hierarchy_levels: list[str], factor: Column, fan_out: bool) -> DataFrame:
         d_rows = self.snapshot.select(*self.pk, "company_id", *hierarchy_levels, "store_id").distinct()
-        stats = self.stats.join(self.factors.select(*self.key, factor), self.key)
+        stats = self.stats.join(self.factors.select(*self.key, "n_district", "n_region"), self.key)
         rows = d_rows.join(stats, self.key, "left").join(self.store_open_days_distinct(), self.key, "left")
         r = F.coalesce(F.col("day_rows"), F.lit(1)) if fan_out else F.lit(1)
         d = F.coalesce(F.col("monitor_days"), F.lit(0))
         o = F.coalesce(F.col("open_days"), F.lit(0))
-        minutes = F.coalesce(F.col("raw_minutes"), F.lit(0)) * F.coalesce(F.col(factor), F.lit(0))
+        minutes = F.coalesce(F.col("raw_minutes"), F.lit(0)) * F.coalesce(factor, F.lit(0))
         return rows.groupBy(*self.pk, "company_id", *hierarchy_levels).agg(
             F.sum(minutes).alias("minutes"), F.sum(d * r).alias("days"), F.sum(o * r).alias("open"),
         )
 
     def district_hours(self, fan_out: bool = True) -> DataFrame:
-        g = self._rollup(["am", "rm", "dm"], "n_district", fan_out)
+        g = self._rollup(["am", "rm", "dm"], F.col("n_district"), fan_out)
         return g.select(*self.pk, "company_id", "am", "rm", "dm",
                         hours_from_minutes(F.col("minutes")).alias("districttotalhours"),
                         F.col("days").cast("bigint").alias("districtmonitordays"),
@@ -212,13 +212,22 @@ class HoursInputs:
                         percent_2dp(F.col("days"), F.col("open")).alias("districtmonitoredpercent"))
 
     def region_hours(self, fan_out: bool = True) -> DataFrame:
-        g = self._rollup(["am", "rm"], "n_region", fan_out)
+        g = self._rollup(["am", "rm"], F.col("n_region"), fan_out)
         return g.select(*self.pk, "company_id", "am", "rm",
                         hours_from_minutes(F.col("minutes")).alias("regionaltotalhours"),
                         F.col("days").cast("bigint").alias("regionalmonitordays"),
                         F.col("open").cast("bigint").alias("regionaltotalopendays"),
                         percent_2dp(F.col("days"), F.col("open")).alias("regionalmonitoredpercent"))
 
+    def manager_hours(self) -> DataFrame:
+        """Per area manager; every store's hours and days count once."""
+        g = self._rollup(["am"], F.lit(1), fan_out=False)
+        return g.select(*self.pk, "company_id", "am",
+                        hours_from_minutes(F.col("minutes")).alias("managertotalhours"),
+                        F.col("days").cast("bigint").alias("managermonitordays"),
+                        F.col("open").cast("bigint").alias("managertotalopendays"),
+                        percent_2dp(F.col("days"), F.col("open")).alias("managermonitoredpercent"))
+
 
 def hierarchy_changes(snapshot: DataFrame, periods) -> DataFrame:
     """Stores with two or more hierarchy versions in the month (hours get multiplied)."""

@@ -130,6 +130,22 @@ def client_matches(lines: DataFrame, clients: DataFrame) -> DataFrame:
     return match_lines(distinct_lines(lines), client_names_list(clients))
 
 
+def run_failures(lines: DataFrame, clients: DataFrame) -> DataFrame:
+    """Failures per run and client: error lines, failing stderr lines and exits with another code than 0.
+
+    A failure that names no client counts for companyid null.
+    """
+    lines = distinct_lines(lines)
+    code = lines.where("type = 'exit'").groupBy("run_id").agg(F.max_by("code", "event_id").cast("int").alias("exit_code"))
+    failed = lines.where((F.col("type") == "error") | (F.col("type") == "stderr") & _any(F.col("text"), FAILED_MARKS)
+                         | (F.col("type") == "exit") & ~F.col("code").eqNullSafe(F.lit(0)))
+    named = match_lines(failed, client_names_list(clients)).select("event_id", "companyid")
+    return (failed.join(named, "event_id", "left").groupBy("run_id", "companyid")
+            .agg(F.count("*").alias("failures"), F.min("event_id").alias("first_event_id"), F.max("event_id").alias("last_event_id"),
+                 F.min_by("text", "event_id").alias("message"))
+            .join(code, "run_id", "left"))
+
+
 def client_flags(matches: DataFrame) -> DataFrame:
     """Per (run, client): extraction flags and the event at which both first held."""
     g = matches.groupBy("run_id", "companyid").agg(

@@ -105,6 +105,11 @@ def region_hours_report(spark, base_dir, start_date=None, end_date=None) -> Data
     return _period_inputs(spark, base_dir, start_date, end_date).region_hours(fan_out=True).drop("period")
 
 
+def manager_hours_report(spark, base_dir, start_date=None, end_date=None) -> DataFrame:
+    """Hours and days per area manager, each store counted once."""
+    return _period_inputs(spark, base_dir, start_date, end_date).manager_hours().drop("period")
+
+
 def district_hours_store_grain(spark, base_dir, start_date=None, end_date=None) -> DataFrame:
     """District rollup counting each store's days once."""
     return _period_inputs(spark, base_dir, start_date, end_date).district_hours(fan_out=False).drop("period")

@@ -30,6 +30,12 @@ def log_client_matches(spark, base_dir) -> DataFrame:
     return _matches(spark, base_dir).select("event_id", "run_id", "companyid")
 
 
+def audit_run_failures(spark, base_dir) -> DataFrame:
+    """Which clients broke an audit run, with the first message and the run's exit code."""
+    t = Tables(spark, base_dir)
+    return LG.run_failures(t.log_lines, client_names(t.hub_companies))
+
+
 def client_flags(spark, base_dir) -> DataFrame:
     """Per run and client: extraction flags and readiness."""
     return LG.client_flags(_matches(spark, base_dir))
@@ -139,7 +145,7 @@ ch AS (SELECT session_id, opening, flatten(list(coalesce(rows, []) ORDER BY rece
 SELECT fi.session_id, fi.finalize_message_id, st.client_name, st.client_id, st.headers, st.total_rows,
        CAST(len(coalesce(ch.rows, [])) AS BIGINT) AS row_count, len(coalesce(ch.rows, [])) = st.total_rows AS complete,
        coalesce(ch.rows, []) AS rows, st.started_at, fi.finalized_at,
-       round(epoch(fi.finalized_at) - epoch(st.started_at), 2) AS transfer_seconds
+       round((epoch_us(fi.finalized_at) - epoch_us(st.started_at)) / 1e6, 2) AS transfer_seconds
 FROM fi JOIN st USING (session_id, opening) LEFT JOIN ch USING (session_id, opening)"""
 
 CHUNK_REJECTS_SQL = f"""WITH {_CHUNKS},

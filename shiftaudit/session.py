@@ -121,32 +121,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
-
-_SHARED: dict = {}
-
-
-def table_signature(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, length, modification time) of each input path, via the cluster file system."""
-    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
-    sig = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        sig.append((p, int(status.getLen()), int(status.getModificationTime())))
-    return tuple(sig)
-
-
-def shared(spark: SparkSession, name: str, paths: list[str], build) -> DataFrame:
-    """Materialise ``build()`` once per session and input state, and hand the same rows to later jobs.
-
-    Jobs of one session that need the same intermediate (parsed export files,
-    parsed pages, normalised records) read one written copy.  The key holds
-    the input files' length and modification time, so changed inputs are
-    never served from an older copy.
-    """
-    key = (spark.sparkContext.applicationId, name, table_signature(spark, paths))
-    found = _SHARED.get(key)
-    if found is None:
-        found = materialize(build())
-        _SHARED[key] = found
-    return found

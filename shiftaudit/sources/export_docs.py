@@ -9,9 +9,9 @@ it (exploding rows, joins, ranking) is DataFrame work.
 
 Parsed shape per file:
 
-* ``valid``      - the body is exactly one JSON value;
+* ``valid``      - the body is exactly one JSON value, nested no deeper than the parser goes;
 * ``is_object``  - the value is an object;
-* ``top``        - top-level members of an object as text;
+* ``top``        - top-level members of an object as text, without the data list;
 * ``stats``      - members of a nested ``stats`` object as text;
 * ``items``      - the data list (the array itself, or the object's ``data``
   member when it is an array), as ``(pos, fields)`` for elements that are
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, Observation
@@ -47,6 +48,10 @@ ITEMS = T.ArrayType(T.StructType([
 ]))
 
 
+# Half of a character pair: valid in JSON, but not in UTF-8 text.
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+
+
 class _Num(str):
     """A JSON number kept in its original spelling."""
 
@@ -86,21 +91,31 @@ def member_text(value) -> str | None:
 def parse_document(body: str | None) -> dict:
     """Strictly parse one export body into the ``PARSED`` shape."""
     try:
-        doc = json.loads(body, parse_float=_Num, parse_int=_Num, parse_constant=_reject_constant)
+        return _parsed(json.loads(body, parse_float=_Num, parse_int=_Num, parse_constant=_reject_constant))
     except (ValueError, TypeError, RecursionError):
         return {"valid": False, "is_object": False, "top": None, "stats": None, "items_json": "[]"}
+
+
+def _members(value: dict, leave: str | None = None) -> dict:
+    """Members of an object as text, half character pairs replaced."""
+    whole = lambda text: None if text is None else _HALF_PAIR.sub("\ufffd", text)
+    return {whole(k): whole(member_text(v)) for k, v in value.items() if k != leave}
+
+
+def _parsed(doc) -> dict:
     is_object = isinstance(doc, dict)
     top = stats = None
     data = doc if isinstance(doc, list) else None
     if is_object:
-        top = {k: member_text(v) for k, v in doc.items()}
+        # The data list has a column of its own.
+        top = _members(doc, leave="data" if isinstance(doc.get("data"), list) else None)
         if isinstance(doc.get("stats"), dict):
-            stats = {k: member_text(v) for k, v in doc["stats"].items()}
+            stats = _members(doc["stats"])
         data = doc.get("data") if isinstance(doc.get("data"), list) else []
     items = []
     for pos, element in enumerate(data or []):
         if isinstance(element, dict):
-            items.append({"pos": pos, "fields": {k: member_text(v) for k, v in element.items()}})
+            items.append({"pos": pos, "fields": _members(element)})
     return {"valid": True, "is_object": is_object, "top": top, "stats": stats,
             "items_json": json.dumps(items, ensure_ascii=False)}
 
@@ -113,12 +128,10 @@ def parse_body(bodies: pd.Series) -> pd.DataFrame:
 def parsed_files(export_files: DataFrame) -> DataFrame:
     """Export files with their parsed document (one row per file).
 
-    When the input arrives in fewer partitions than the cluster has cores,
-    files are spread over the cores first so the parse runs in parallel.
+    Files are spread by their path first, as a few table files may hold them all.
     """
-    cores = export_files.sparkSession.sparkContext.defaultParallelism
-    if export_files.rdd.getNumPartitions() < cores:
-        export_files = export_files.repartition(cores, "file_path")
+    spread = int(export_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    export_files = export_files.repartition(spread, "file_path")
     return export_files.withColumn("doc", parse_body(F.col("body"))).drop("body")
 
 
