@@ -109,10 +109,11 @@ def _links(shared, n_a, n_b, percent: int):
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Links between different sets, enough to connect every group.
+    """Pairs of sets of the same group, enough to connect every group.
 
     ``sets``: ``set_id``, ``shingles`` (distinct).  Returns ``(a, b)``.  Where
-    a and b link, both are connected by returned links, if not by this one.
+    two sets link, returned pairs connect them; a pair itself may be joined
+    only through other members of its group.
     """
     tokens = sets.select("set_id", F.explode("shingles").alias("key"))
     shared = F.col("lists") > 1
@@ -146,7 +147,7 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
 
     # ... then the sets under one leader that these links leave in different groups.  What two sets share lies within
     # what both share with their leader, or else among the shingles that are neither the leader's nor a set's own.
-    roots = stored(components(links), "leader-roots")
+    roots = components(links)
     rooted = lambda df, node, root: (df.join(roots.select(F.col("node").alias(node), F.col("root").alias(root)), node, "left")
                                      .withColumn(root, F.coalesce(root, node)))
     members = rooted(led.select("leader", "set_id", "n", "own", "a", "b").distinct(), "set_id", "root")
@@ -164,7 +165,7 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
             .join(compared, ["a", "b"], "left_anti"))
     found = _compared(more, sized).where(_links(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-    return links.union(found)
+    return roots.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")).union(found)
 
 
 def group_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
