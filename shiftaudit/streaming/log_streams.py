@@ -5,23 +5,21 @@ One read of the raw log stream feeds the archive (deduplicated by
 also across restarts).  The status jobs read the archive as a stream, so the
 raw source is consumed once.
 
-State is kept per run: a run's clients are bounded by the tenant count, and
-the run's state is released when its ``exit`` line arrives.  Within a
-micro-batch the lines of a run are applied in ``event_id`` order, so the
-result does not depend on how lines are split into batches as long as they
-arrive in event order; a line whose ``ts`` is earlier than lines already seen
-is still applied (no event-time filtering is used here).
+State is one small row per run and client, so that the clients of a large run
+spread over the tasks.  It stays after the run's ``exit`` line, as lines that
+come later still count.  Within a micro-batch a client's lines are applied in
+``event_id`` order, so the result does not depend on how lines are split into
+batches as long as they arrive in event order; a line whose ``ts`` is earlier
+than lines already seen is still applied (no event-time filtering is used here).
 """
 
 from __future__ import annotations
 
-import json
 from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shiftaudit.functions.text import js_trim
@@ -35,10 +33,13 @@ ARCHIVE_COLS = ["event_id", "run_id", "ts", "type", "severity", "text", "code"]
 
 
 def archive_stream(lines: DataFrame) -> DataFrame:
-    """Distinct lines with severity and trimmed text, ready to append to the archive."""
+    """Distinct lines with severity and trimmed text, ready to append to the archive.
+
+    ``original`` keeps the text as it came, which client names are looked up in.
+    """
     return lines.dropDuplicates(["event_id"]).select(
         "event_id", "run_id", "ts", "type", LG.severity(F.col("text"), F.col("type")).alias("severity"),
-        js_trim(F.col("text")).alias("text"), "code")
+        js_trim(F.col("text")).alias("text"), "code", F.col("text").alias("original"))
 
 
 def start_archive(spark: SparkSession, base_dir: str, archive_dir: str, checkpoint: str):
@@ -49,24 +50,11 @@ def start_archive(spark: SparkSession, base_dir: str, archive_dir: str, checkpoi
         .trigger(availableNow=True).start(archive_dir)
 
 
-def _archive_source(spark: SparkSession, archive_dir: str) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampType()),
-        T.StructField("type", T.StringType()), T.StructField("severity", T.StringType()),
-        T.StructField("text", T.StringType()), T.StructField("code", T.IntegerType()),
-        T.StructField("run_id", T.LongType()),
-    ])
-    return spark.readStream.schema(schema).parquet(archive_dir)
-
-
 def _client_lines(spark: SparkSession, base_dir: str, archive_dir: str) -> DataFrame:
-    """Archived lines naming a client, plus each run's exit lines (companyid null)."""
+    """Archived lines that name a client, with their original text."""
     names = LG.client_names_list(client_names(Tables(spark, base_dir).hub_companies))
-    lines = _archive_source(spark, archive_dir)
-    matched = LG.match_lines(lines, names).select("run_id", "event_id", "ts", "type", "text", "companyid")
-    exits = lines.where(F.col("type") == "exit").select(
-        "run_id", "event_id", "ts", "type", "text", F.lit(None).cast("bigint").alias("companyid"))
-    return matched.unionByName(exits)
+    archived = spark.readStream.schema("event_id long, ts timestamp, type string, original string, run_id long").parquet(archive_dir)
+    return LG.match_lines(archived.withColumnRenamed("original", "text"), names)
 
 
 def _contains(text: str, marks: list[str]) -> bool:
@@ -88,94 +76,57 @@ def _line_status(text: str, type_: str, both: bool) -> str | None:
     return None
 
 
-def _apply_lines(clients: dict, batch: pd.DataFrame) -> tuple[set, bool]:
-    """Fold a run's lines into per-client state; return touched clients and whether the run exited."""
-    touched, exited = set(), False
-    for row in batch.sort_values("event_id").itertuples(index=False):
-        if row.type == "exit" and pd.isna(row.companyid):
-            exited = True
-            continue
-        if pd.isna(row.companyid):
-            continue
-        key = str(int(row.companyid))
-        c = clients.setdefault(key, {"fp": None, "fd": None, "fp_ts": None, "fd_ts": None, "set": None,
-                                     "msg": None, "emitted": False})
-        eid, text = int(row.event_id), row.text or ""
-        ts = pd.Timestamp(row.ts).isoformat()
-        if _portal_done(text) and (c["fp"] is None or eid < c["fp"]):
-            c["fp"], c["fp_ts"] = eid, ts
-        if _contains(text, LG.DB_DONE) and (c["fd"] is None or eid < c["fd"]):
-            c["fd"], c["fd_ts"] = eid, ts
-        both = c["fp"] is not None and c["fd"] is not None and max(c["fp"], c["fd"]) <= eid
-        st = _line_status(text, row.type, both)
-        if st is not None:
-            c["set"], c["msg"] = st, row.text
-        touched.add(key)
-    return touched, exited
-
-
-READY_OUT = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("companyid", T.LongType()),
-    T.StructField("ready_event_id", T.LongType()), T.StructField("ready_at", T.StringType()),
-])
-STATUS_OUT = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("companyid", T.LongType()),
-    T.StructField("status", T.StringType()), T.StructField("message", T.StringType()),
-])
-RUN_STATE = T.StructType([T.StructField("clients", T.StringType())])
+READY_OUT = "run_id long, companyid long, ready_event_id long, ready_at timestamp"
+STATUS_OUT = "run_id long, companyid long, status string, message string"
+# First line that finished each extraction, the status last set with its text, and whether readiness was reported.
+CLIENT_STATE = "portal_id long, portal_ts timestamp, db_id long, db_ts timestamp, status string, message string, reported boolean"
+NEW_CLIENT = (None, None, None, None, None, None, False)
+
+
+def _apply_lines(client: tuple, batches: Iterator[pd.DataFrame]) -> tuple:
+    """A client's state after these lines."""
+    portal_id, portal_ts, db_id, db_ts, status, message, reported = client
+    for row in pd.concat(batches).sort_values("event_id").itertuples(index=False):
+        event_id, text = int(row.event_id), row.text or ""
+        if portal_id is None and _portal_done(text):
+            portal_id, portal_ts = event_id, row.ts
+        if db_id is None and _contains(text, LG.DB_DONE):
+            db_id, db_ts = event_id, row.ts
+        line = _line_status(text, row.type, portal_id is not None and db_id is not None)
+        if line is not None:
+            status, message = line, row.text
+    return portal_id, portal_ts, db_id, db_ts, status, message, reported
 
 
 def _ready_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    run_id = int(key[0])
-    clients = json.loads(state.get[0]) if state.exists else {}
-    exited = False
-    for batch in batches:
-        _, ex = _apply_lines(clients, batch)
-        exited = exited or ex
-    out = []
-    for cid, c in clients.items():
-        if not c["emitted"] and c["fp"] is not None and c["fd"] is not None:
-            c["emitted"] = True
-            ready_ts = c["fp_ts"] if c["fp"] > c["fd"] else c["fd_ts"]
-            out.append((run_id, int(cid), max(c["fp"], c["fd"]), ready_ts))
-    if exited:
-        state.remove()
-    else:
-        state.update((json.dumps(clients),))
-    yield pd.DataFrame(out, columns=[f.name for f in READY_OUT.fields])
-
-
-def _final_status(c: dict) -> str:
-    both = c["fp"] is not None and c["fd"] is not None
-    if both and c["set"] != "failed":
-        return "ready"
-    return c["set"] or "waiting"
+    client = _apply_lines(state.get if state.exists else NEW_CLIENT, batches)
+    portal_id, portal_ts, db_id, db_ts, *_, reported = client
+    if not reported and portal_id is not None and db_id is not None:
+        client = (*client[:-1], True)
+        ready_id, ready_ts = max((portal_id, portal_ts), (db_id, db_ts), key=lambda done: done[0])
+        yield pd.DataFrame({"run_id": [key[0]], "companyid": [key[1]], "ready_event_id": [ready_id], "ready_at": [ready_ts]})
+    state.update(client)
 
 
 def _status_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    run_id = int(key[0])
-    clients = json.loads(state.get[0]) if state.exists else {}
-    touched, exited = set(), False
-    for batch in batches:
-        t, ex = _apply_lines(clients, batch)
-        touched |= t
-        exited = exited or ex
-    out = [(run_id, int(cid), _final_status(clients[cid]), clients[cid]["msg"]) for cid in sorted(touched)]
-    if exited:
-        state.remove()
-    else:
-        state.update((json.dumps(clients),))
-    yield pd.DataFrame(out, columns=[f.name for f in STATUS_OUT.fields])
+    client = _apply_lines(state.get if state.exists else NEW_CLIENT, batches)
+    state.update(client)
+    portal_id, _, db_id, _, status, message, _ = client
+    if portal_id is not None and db_id is not None and status != "failed":
+        status = "ready"
+    yield pd.DataFrame({"run_id": [key[0]], "companyid": [key[1]], "status": [status or "waiting"], "message": [message]})
 
 
 def ready_events(client_lines: DataFrame) -> DataFrame:
-    return client_lines.groupBy("run_id").applyInPandasWithState(
-        _ready_fn, READY_OUT, RUN_STATE, "append", GroupStateTimeout.NoTimeout)
+    """One row per run and client, at the line that completes both extractions."""
+    return client_lines.groupBy("run_id", "companyid").applyInPandasWithState(
+        _ready_fn, READY_OUT, CLIENT_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def status_updates(client_lines: DataFrame) -> DataFrame:
-    return client_lines.groupBy("run_id").applyInPandasWithState(
-        _status_fn, STATUS_OUT, RUN_STATE, "update", GroupStateTimeout.NoTimeout)
+    """The new status of each run and client that a micro-batch speaks about."""
+    return client_lines.groupBy("run_id", "companyid").applyInPandasWithState(
+        _status_fn, STATUS_OUT, CLIENT_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 class LogPipeline:
@@ -194,7 +145,6 @@ class LogPipeline:
         self.run_archive()
         out = f"{self.folder}/ready"
         q = ready_events(_client_lines(self.spark, self.base_dir, self.archive_dir)) \
-            .withColumn("ready_at", F.to_timestamp("ready_at")) \
             .writeStream.format("parquet").outputMode("append") \
             .option("checkpointLocation", f"{self.folder}/_ck/ready").trigger(availableNow=True).start(out)
         run_available(q)
