@@ -125,8 +125,9 @@ def _assemble_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         out.append(("reject", session_id, int(m.message_id), m.msg_type, reason, None, None, None, None, None, None, None))
     state.update((json.dumps(s),))
     if s["open"] is not None:
-        state.setTimeoutTimestamp(max(s["open"]["ts"] // 1000 + SESSION_TTL_SECONDS * 1000,
-                                      state.getCurrentWatermarkMs() + 1))
+        # A late message must not shorten the memory of a session that is over.
+        seconds = TOMBSTONE_SECONDS if s.get("tombstone") else SESSION_TTL_SECONDS
+        state.setTimeoutTimestamp(max(s["open"]["ts"] // 1000 + seconds * 1000, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(out, columns=[f.name for f in OUT.fields])
 
 
