@@ -79,3 +79,22 @@ def js_number_text(c: Column) -> Column:
 def js_round_percent(num: Column, den: Column) -> Column:
     """round(num/den*100, 2) half up as JavaScript computes it; 0 when den <= 0."""
     return F.when(den > 0, F.floor(num / den * F.lit(10000.0) + F.lit(0.5)) / F.lit(100.0)).otherwise(F.lit(0.0))
+
+
+PIECE = 4
+
+
+def pieces(text: Column) -> Column:
+    """Distinct runs of up to ``PIECE`` characters of a text, the empty run included.
+
+    A text that contains a name also holds the name's ``first_piece``.  Joining on
+    the pieces finds the names in a text without comparing every text with every name.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    runs = F.transform(F.sequence(F.lit(0), F.lit(PIECE)), lambda n: F.transform(starts, lambda i: text.substr(i, n)))
+    return F.array_distinct(F.flatten(runs))
+
+
+def first_piece(name: Column) -> Column:
+    """The first ``PIECE`` characters of a name, or all of a shorter one."""
+    return name.substr(1, PIECE)

@@ -6,9 +6,8 @@ inside the document.  Portal exports: file-name prefix, then file-name
 containment, then the name inside the document, with a soft preference for
 files carrying the client's id.
 
-Exact cascades are equi-joins on derived keys.  Only the containment step is
-a theta join; it runs against the client list (the tenant master, a bounded
-dimension) which Spark broadcasts.
+Every step is an equi-join on derived keys.  Containment joins the short pieces
+of a file name with the first characters of the client's name, then checks it.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftaudit.functions.text import first_piece, pieces
+
 NON_ALNUM = "[^A-Za-z0-9]"
 
 
@@ -71,8 +72,9 @@ def resolve_portal_exports(parsed: DataFrame, clients: DataFrame) -> DataFrame:
     c = clients.select("companyid", "client_name", F.lower("s1").alias("l1"), F.lower("s2").alias("l2"))
     prefix = F.when(F.instr(F.col("lname"), "-") > 0, F.substring_index(F.col("lname"), "-", 1))
     tier1 = files.withColumn("prefix", prefix).join(c, F.col("prefix") == F.col("l1")).withColumn("tier", F.lit(1))
-    tier2 = files.join(F.broadcast(c), F.col("lname").contains(F.col("l1")) | F.col("lname").contains(F.col("l2"))) \
-                 .withColumn("tier", F.lit(2))
+    forms = c.withColumn("form", F.explode(F.array_distinct(F.array("l1", "l2")))).withColumn("piece", first_piece(F.col("form")))
+    tier2 = files.withColumn("piece", F.explode(pieces(F.col("lname")))).join(forms, "piece") \
+                 .where(F.col("lname").contains(F.col("form"))).withColumn("tier", F.lit(2))
     tier3 = files.where(F.col("doc_client").isNotNull()).withColumn("k", match_key(F.col("doc_client"))) \
                  .join(c.withColumn("k", F.col("l1")), "k").withColumn("tier", F.lit(3))
     cols = ["run_id", "companyid", "file_name", "file_path", "modified_at", "doc_client_id", "tier"]

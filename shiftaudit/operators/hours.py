@@ -244,3 +244,28 @@ def tenant_punch_counts(punches: DataFrame, hub_companies: DataFrame) -> DataFra
     tenants = hub_companies.select("companyid").distinct()
     return tenants.join(counts, tenants.companyid == counts.company_id, "left") \
                   .select("companyid", F.coalesce("punch_rows", F.lit(0)).cast("bigint").alias("punch_rows"))
+
+
+def hours_accounting(punches: DataFrame, monitoring: DataFrame, factors: DataFrame, employees: DataFrame, periods) -> DataFrame:
+    """What became of every punch of the period in the employee hours report, per tenant.
+
+    Punches are counted per monitoring record and employee first, so the joins
+    see one row for each of those.
+    """
+    ids = ["company_id", "storemonitoringid", "employee_id"]
+    minutes = punch_minutes_col(F.col("punchintime"), F.col("punchouttime"))
+    groups = periods.tag_punches(punches.select(*ids, "punchintime", "punchouttime")) \
+        .groupBy(*periods.keys, *ids, F.col("punchouttime").isNull().alias("still_in")) \
+        .agg(F.count("*").alias("punches"), F.sum(minutes).alias("minutes"))
+    known = employees.groupBy("company_id", "employee_id").agg(F.count("*").alias("k"))
+    rows = groups.join(monitoring.select("company_id", "storemonitoringid", "store_id", F.lit(True).alias("monitored")),
+                       ["company_id", "storemonitoringid"], "left") \
+        .join(factors.select(*store_key(periods), F.col("n_versions").alias("n")), store_key(periods), "left") \
+        .join(known, ["company_id", "employee_id"], "left")
+    outcome = F.when(F.col("monitored").isNull(), "no monitoring record").when(F.col("n").isNull(), "store not in hierarchy") \
+               .when(F.col("k").isNull(), "unknown employee").when(F.col("still_in"), "no punch-out") \
+               .when(F.col("n") * F.col("k") > 1, "multiplied").otherwise("counted")
+    reported = F.when(outcome.isin("multiplied", "counted"), F.col("minutes") * F.col("n") * F.col("n") * F.col("k")).otherwise(0)
+    return rows.groupBy(*periods.keys, "company_id", outcome.alias("outcome")).agg(
+        F.sum("punches").alias("punches"), F.sum("minutes").cast("bigint").alias("minutes"),
+        F.sum(reported).cast("bigint").alias("report_minutes"))

@@ -6,9 +6,9 @@ contains the client's name exactly; one line may name several clients (a
 name can be a substring of another).
 
 Client matching uses an Aho-Corasick automaton over the client names inside
-each task: one scan per line whatever the number of clients.  The client list
-is the tenant master, a bounded dimension, and is checked against
-``MAX_CLIENTS`` before it is shipped to the tasks.
+each task: one scan per line whatever the number of clients.  A client list
+longer than ``SHIPPED_CLIENTS`` isn't shipped to the tasks; the lines are then
+joined with it.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiftaudit.functions.text import js_trim
+from shiftaudit.functions.text import first_piece, js_trim, pieces
 
-# Upper bound on client names shipped to every task for matching.
-MAX_CLIENTS = 200_000
+# Up to so many client names are shipped to every task; more are matched by a join.
+SHIPPED_CLIENTS = 200_000
 
 # Markers of a finished portal extraction, of a finished database extraction,
 # of a failure, of progress, and of work starting, as printed by audit runs.
@@ -111,23 +111,23 @@ def _matcher(names: list[tuple[int, str]]):
     return run
 
 
-def client_names_list(clients: DataFrame) -> list[tuple[int, str]]:
-    """The (companyid, name) list shipped to the matching tasks, after a size check."""
-    n = clients.count()
-    if n > MAX_CLIENTS:
-        raise ValueError(f"{n} client names exceed the matching bound {MAX_CLIENTS}")
-    return [(int(r["companyid"]), r["companyname"]) for r in clients.select("companyid", "companyname").collect()
-            if r["companyname"]]
+def match_lines(lines: DataFrame, clients: DataFrame, shipped: int = SHIPPED_CLIENTS) -> DataFrame:
+    """Lines (batch or stream) with the id of every client they name, one row per pair.
 
-
-def match_lines(lines: DataFrame, names: list[tuple[int, str]]) -> DataFrame:
-    """Lines (batch or stream) with the id of every client they name, one row per pair."""
-    return lines.select(*_LINE_COLS).mapInPandas(_matcher(names), MATCHED_LINES)
+    Null and empty names match nothing.
+    """
+    lines, clients = lines.select(*_LINE_COLS), clients.where("companyname <> ''").select("companyid", "companyname")
+    names = clients.limit(shipped + 1).collect()
+    if len(names) <= shipped:
+        return lines.mapInPandas(_matcher([(r["companyid"], r["companyname"]) for r in names]), MATCHED_LINES)
+    return (lines.withColumn("piece", F.explode(pieces(F.col("text"))))
+            .join(clients.withColumn("piece", first_piece(F.col("companyname"))), "piece")
+            .where(F.col("text").contains(F.col("companyname"))).select(*_LINE_COLS, "companyid"))
 
 
 def client_matches(lines: DataFrame, clients: DataFrame) -> DataFrame:
     """(event_id, run_id, ts, type, text, companyid) for every line that contains a client's name."""
-    return match_lines(distinct_lines(lines), client_names_list(clients))
+    return match_lines(distinct_lines(lines), clients)
 
 
 def run_failures(lines: DataFrame, clients: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def run_failures(lines: DataFrame, clients: DataFrame) -> DataFrame:
     code = lines.where("type = 'exit'").groupBy("run_id").agg(F.max_by("code", "event_id").cast("int").alias("exit_code"))
     failed = lines.where((F.col("type") == "error") | (F.col("type") == "stderr") & _any(F.col("text"), FAILED_MARKS)
                          | (F.col("type") == "exit") & ~F.col("code").eqNullSafe(F.lit(0)))
-    named = match_lines(failed, client_names_list(clients)).select("event_id", "companyid")
+    named = match_lines(failed, clients).select("event_id", "companyid")
     return (failed.join(named, "event_id", "left").groupBy("run_id", "companyid")
             .agg(F.count("*").alias("failures"), F.min("event_id").alias("first_event_id"), F.max("event_id").alias("last_event_id"),
                  F.min_by("text", "event_id").alias("message"))

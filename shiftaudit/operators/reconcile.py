@@ -319,3 +319,42 @@ def reconcile_two(db: DataFrame, portal: DataFrame) -> tuple[DataFrame, DataFram
     both = _order_key(db).select(*cols).unionByName(_order_key(portal).select(*cols)).join(pairs, KEYS, "left_semi")
     kept, first, diffs = reconcile(both)
     return pairs, kept, diffs
+
+
+def audit_verdicts(took_part: DataFrame, db_files: DataFrame, portal_files: DataFrame, unreadable: DataFrame,
+                   stats: DataFrame) -> DataFrame:
+    """Passed, failed or skipped for every (run, client) that took part, with the reason.
+
+    ``unreadable`` lists the paths of files that hold no valid JSON.
+    """
+    db = db_files.select(*KEYS, F.col("file_path").alias("db_path"))
+    portal = portal_files.select(*KEYS, F.col("file_path").alias("portal_path"))
+    everyone = took_part.select(*KEYS).union(db.select(*KEYS)).union(portal.select(*KEYS)).distinct()
+    out = (everyone.join(db, KEYS, "left").join(portal, KEYS, "left")
+           .join(unreadable.select(F.col("file_path").alias("db_path"), F.lit(True).alias("unreadable")), "db_path", "left")
+           .join(stats.select(*KEYS, F.col("differences").alias("found")), KEYS, "left"))
+    reason = (F.when(F.col("db_path").isNull(), "no database export").when(F.col("portal_path").isNull(), "no portal export")
+              .when(F.col("unreadable"), "unreadable database export").when(F.col("found") > 0, "mismatch"))
+    out = out.withColumn("reason", reason)
+    verdict = F.when(F.col("reason").isNull(), "passed").when(F.col("reason").startswith("no "), "skipped").otherwise("failed")
+    differences = F.when(F.col("reason").isNull(), F.lit(0)).when(F.col("reason") == "mismatch", F.col("found"))
+    return out.select(*KEYS, verdict.alias("verdict"), "reason", differences.cast("bigint").alias("differences"))
+
+
+def discrepancy_history(portal_files: DataFrame, pairs: DataFrame, diffs: DataFrame) -> DataFrame:
+    """Each differing key of a client over its runs: since when, whether still open, and for how many runs in a row."""
+    by_time = Window.partitionBy("companyid").orderBy("modified_at", "run_id")
+    runs = (pairs.distinct().join(portal_files, KEYS).select(*KEYS, F.row_number().over(by_time).alias("nth")))
+    latest = runs.groupBy("companyid").agg(F.max("nth").alias("latest"))
+    # Runs in a row have the same distance between their number and their place among the key's runs.
+    per_key = Window.partitionBy("companyid", "key").orderBy("nth")
+    hits = diffs.select(*KEYS, "key", "status", "summary").join(runs, KEYS).withColumn("row", F.col("nth") - F.row_number().over(per_key))
+    rows = hits.groupBy("companyid", "key", "row").agg(
+        F.count("*").alias("n"), F.min(F.struct("nth", "run_id")).alias("first"),
+        F.max(F.struct("nth", "run_id", "status", "summary")).alias("last"))
+    return (rows.groupBy("companyid", "key").agg(
+                F.sum("n").alias("runs_differing"), F.min("first").alias("first"), F.max("last").alias("last"), F.max_by("n", "row").alias("streak"))
+            .join(latest, "companyid")
+            .select("companyid", "key", "runs_differing", F.col("first.run_id").alias("first_run_id"), F.col("last.run_id").alias("last_run_id"),
+                    F.when(F.col("last.nth") == F.col("latest"), "open").otherwise("resolved").alias("state"), "streak",
+                    F.col("last.status").alias("last_status"), F.col("last.summary").alias("last_summary")))

@@ -38,22 +38,28 @@ def column_width_profile(spark, base_dir, start_date=None, end_date=None) -> Dat
     return RD.width_profile(hours.employee_hours_report(spark, base_dir, start_date, end_date))
 
 
+def _newest_pages(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
+    """The newest captured page per run and tenant, chosen before any page is parsed."""
+    pages = Tables(spark, base_dir).report_pages
+    if run_id is not None:
+        pages = pages.where(F.col("run_id") == run_id)
+    return pages.join(C.newest_pages(pages).select("page_id"), "page_id", "left_semi")
+
+
 def page_vs_export_reconcile(spark, base_dir) -> DataFrame:
     """Database export vs the rows extracted from the same run's captured page."""
     r = ReconcileInputs(spark, base_dir)
     db = r.records.where(F.col("side") == "db")
-    x = extraction(spark, base_dir)
-    portal = materialize(C.page_records(x.extracted(), Tables(spark, base_dir).report_pages))
+    pages = _newest_pages(spark, base_dir)
+    portal = materialize(C.page_records(extraction(spark, base_dir, pages).extracted(), pages))
     _, _, diffs = C.reconcile_two(db, portal)
     return diffs
 
 
 def _report_vs_page(spark, base_dir, start_date, end_date, run_id, x=None, report=None):
     """(pairs, kept, differences) of the employee report vs the newest page per run and tenant."""
-    pages = Tables(spark, base_dir).report_pages
-    if run_id is not None:
-        pages = pages.where(F.col("run_id") == run_id)
-    x = x or extraction(spark, base_dir)
+    pages = _newest_pages(spark, base_dir, run_id)
+    x = x or extraction(spark, base_dir, pages)
     portal = materialize(C.page_records(x.extracted(), pages))
     if report is None:
         report = hours.employee_hours_report(spark, base_dir, start_date, end_date)
@@ -76,12 +82,12 @@ def audit_all_tenants(spark, base_dir, start_date=None, end_date=None) -> DataFr
     """
     registry = RegistryInputs(spark, base_dir).registry().select("companyid").distinct()
     # One extraction and one report feed both the reconciliation and the counts.
-    x = extraction(spark, base_dir)
+    pages = _newest_pages(spark, base_dir)
+    x = extraction(spark, base_dir, pages)
     report = materialize(hours.employee_hours_report(spark, base_dir, start_date, end_date))
     pairs, kept, diffs = _report_vs_page(spark, base_dir, start_date, end_date, None, x, report)
     stats = C.reconcile_stats(pairs, kept, diffs)
     report_rows = report.groupBy(F.col("company_id").alias("companyid")).agg(F.count(F.lit(1)).alias("report_rows"))
-    pages = Tables(spark, base_dir).report_pages
     newest = C.newest_pages(pages)
     acc = x.accounting().join(newest, "page_id")
     out = registry.join(report_rows, "companyid", "left") \

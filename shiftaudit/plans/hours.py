@@ -81,6 +81,12 @@ def tenant_punch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.tenant_punch_counts(t.punches, t.hub_companies)
 
 
+def hours_accounting(spark, base_dir, start_date=None, end_date=None) -> DataFrame:
+    """Punches of the period per tenant: counted in the employee report, multiplied there, or left out and why."""
+    t, inputs = Tables(spark, base_dir), _period_inputs(spark, base_dir, start_date, end_date)
+    return H.hours_accounting(t.punches, t.store_monitoring, inputs.factors, t.employees, inputs.periods).drop("period")
+
+
 # --------------------------------------------------------------------- reports
 
 def employee_hours_report(spark, base_dir, start_date=None, end_date=None) -> DataFrame:

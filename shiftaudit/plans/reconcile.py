@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftaudit.operators import reconcile as C
 from shiftaudit.plans.exports import ExportInputs
+from shiftaudit.plans.logs import log_client_matches
 from shiftaudit.session import materialize
 from shiftaudit.sources import export_docs as D
 
@@ -85,6 +86,22 @@ def reconcile_portal_only(spark, base_dir) -> DataFrame:
     return C.one_sided(first, "portal", "db")
 
 
+def audit_verdict(spark, base_dir) -> DataFrame:
+    """Whether each client passed each audit run, failed it or was skipped, and why."""
+    r = ReconcileInputs(spark, base_dir)
+    kept, _, diffs = r.reconciled()
+    unreadable = r.x.parsed.where(~F.col("doc.valid"))
+    return C.audit_verdicts(log_client_matches(spark, base_dir), r.db_files, r.portal_files, unreadable,
+                            C.reconcile_stats(r.pairs, kept, diffs))
+
+
+def discrepancy_history(spark, base_dir) -> DataFrame:
+    """How long each difference between database and portal has lasted over a client's audit runs."""
+    r = ReconcileInputs(spark, base_dir)
+    _, _, diffs = r.reconciled()
+    return C.discrepancy_history(r.portal_files, r.pairs, diffs)
+
+
 def write_reconciliation(spark: SparkSession, base_dir: str, out_dir: str, run_ts_ms: int) -> None:
     """Write database rows, portal rows and differences per run and client, and run records.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftaudit.operators import hours as H
 from shiftaudit.operators import registry as R
+from shiftaudit.session import job_folder
 from shiftaudit.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -104,6 +105,31 @@ def write_registry(spark: SparkSession, base_dir: str, registry_root: str, versi
     return target
 
 
+REGISTRY_TEXTS = ["companyname", "userid", "dbname", "liveserverip", "applandingurl", "landingurl"]
+
+
+def stored_clients(spark: SparkSession, registry_root: str) -> DataFrame:
+    """The audit's client list from the current version of a stored registry.
+
+    A missing host or user is an empty text; a missing report URL is the landing URL.
+    """
+    root = registry_root.rstrip("/")
+    version = spark.read.text(f"{root}/_CURRENT").first()[0]
+    schema = ", ".join(["companyid bigint", *(f"{name} string" for name in REGISTRY_TEXTS)])
+    tenants = spark.read.schema(schema).json(f"{root}/version={version}/tenants")
+    url = F.when(F.col("applandingurl") != "", F.col("applandingurl")).otherwise(F.col("landingurl"))
+    return tenants.select(F.col("companyid").cast("string").alias("id"), F.col("companyname").alias("name"), "dbname", "landingurl",
+                          F.coalesce("liveserverip", F.lit("")).alias("liveserverip"), url.alias("applandingurl"),
+                          F.coalesce("userid", F.lit("")).alias("username"))
+
+
+def registry_clients(spark, base_dir, registry_root: str | None = None, version: str = "1") -> DataFrame:
+    """Store the registry as a new version and read the audit's client list back from it."""
+    root = registry_root or job_folder(spark, "registry")
+    write_registry(spark, base_dir, root, version)
+    return stored_clients(spark, root)
+
+
 # --------------------------------------------------------------------- equivalent SQL
 
 _HUB_ROWS = """

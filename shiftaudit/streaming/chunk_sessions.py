@@ -7,14 +7,16 @@ in-time finalize emits the export.  Expiry is decided from ``received_at``
 (event time), never from processing time, so the result does not depend on
 speed or batching.  Redelivered messages are dropped by ``message_id``.
 
-Per session the state holds the opening start, the rows collected so far and
-whether that opening was finalized.  An event-time timer fires 30 minutes
-after the opening start; it drops the collected rows and keeps only a small
-tombstone, so later messages of the session are still rejected with the right
-reason.  Emitted sessions and rejected messages leave the stateful step as
-one stream and are split into two sinks, each written idempotently per
-micro-batch (a replayed batch overwrites its own output), which with the
-checkpoint gives exactly-once output across restarts.
+Per session the state holds the opening start, the rows collected so far,
+whether that opening was finalized and the ids of the messages seen.  There is
+no watermark: however late a message comes, it is assembled or rejected, never
+dropped.  The collected rows go when the session is finalized or opened anew; the rest
+is small and stays.
+
+Emitted sessions, rejected messages and the state of each session leave the
+stateful step as one stream and are split into three sinks, each written
+idempotently per micro-batch (a replayed batch overwrites its own output),
+which with the checkpoint gives exactly-once output across restarts.
 """
 
 from __future__ import annotations
@@ -34,12 +36,6 @@ from shiftaudit.sources.tables import PORTAL_ROW
 from shiftaudit.streaming.sources import read_stream, run_available
 
 ROW_FIELDS = [f.name for f in PORTAL_ROW.fields]
-# Late-arrival allowance of the event-time watermark; messages of one session
-# arrive within its 30-minute lifetime, so an hour never drops live messages.
-WATERMARK_DELAY = "1 hour"
-# How long a closed or expired session is remembered to classify late messages.
-TOMBSTONE_SECONDS = 24 * 3600
-
 OUT = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("session_id", T.StringType()),
@@ -76,66 +72,44 @@ def _rows(value) -> list:
 def _assemble_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     session_id = key[0]
     out: list[tuple] = []
-    if state.hasTimedOut:
-        s = json.loads(state.get[0])
-        if s.get("tombstone"):
-            state.remove()
-        else:
-            # Expired: drop the collected rows, keep a small tombstone of the
-            # opening for a day so late messages still get the right reason.
-            s["rows"], s["tombstone"] = [], True
-            state.update((json.dumps(s),))
-            state.setTimeoutTimestamp(max(s["open"]["ts"] // 1000 + TOMBSTONE_SECONDS * 1000,
-                                          state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame([], columns=[f.name for f in OUT.fields])
-        return
-    s = json.loads(state.get[0]) if state.exists else {"open": None, "rows": [], "closed": False}
-    frames = [b for b in batches]
-    msgs = pd.concat(frames) if frames else pd.DataFrame()
-    if not msgs.empty:
-        msgs = msgs.sort_values(["received_at", "message_id"])
-    for m in msgs.itertuples(index=False):
-        now = _us(m.received_at)
-        opened = s["open"]
+    s = json.loads(state.get[0]) if state.exists else {"open": None, "rows": [], "closed": False, "seen": []}
+    seen = set(s["seen"])
+    msgs = pd.concat(list(batches)).drop_duplicates("message_id").sort_values(["received_at", "message_id"])
+    for m in msgs[~msgs["message_id"].isin(seen)].itertuples(index=False):
+        now, message_id, opened = _us(m.received_at), int(m.message_id), s["open"]
+        seen.add(message_id)
+        early = opened is not None and (now, message_id) < (opened["ts"], opened["id"])
         if m.msg_type == "start":
-            s = {"open": {"ts": now, "id": int(m.message_id), "client_name": m.client_name, "client_id": m.client_id,
-                          "headers": None if m.headers is None else [str(h) for h in list(m.headers)],
-                          "total_rows": None if pd.isna(m.total_rows) else int(m.total_rows)},
-                 "rows": [], "closed": False}
+            if not early:  # a start that comes after a later one opens nothing
+                s |= {"open": {"ts": now, "id": message_id, "client_name": m.client_name, "client_id": m.client_id,
+                               "headers": None if m.headers is None else [str(h) for h in list(m.headers)],
+                               "total_rows": None if pd.isna(m.total_rows) else int(m.total_rows)},
+                      "rows": [], "closed": False}
             continue
-        expired = opened is not None and (now - opened["ts"]) > SESSION_TTL_SECONDS * 1_000_000
-        live = opened is not None and not s["closed"] and not expired
+        expired = opened is not None and now - opened["ts"] > SESSION_TTL_SECONDS * 1_000_000
+        live = opened is not None and not early and not s["closed"] and not expired
         if live and m.msg_type == "chunk":
             s["rows"].extend(_rows(m.rows))
-            continue
-        if live and m.msg_type == "finalize":
-            o = s["open"]
-            out.append(("session", session_id, int(m.message_id), "finalize", None, o["client_name"], o["client_id"],
-                        json.dumps(o["headers"]), o["total_rows"], json.dumps(s["rows"]), o["ts"], now))
+        elif live and m.msg_type == "finalize":
+            out.append(("session", session_id, message_id, "finalize", None, opened["client_name"], opened["client_id"],
+                        json.dumps(opened["headers"]), opened["total_rows"], json.dumps(s["rows"]), opened["ts"], now))
             s["rows"], s["closed"] = [], True
-            continue
-        if opened is None:
-            reason = "not started"
-        elif s["closed"]:
-            reason = "after finalize"
-        elif expired:
-            reason = "expired"
         else:
-            reason = "not started"
-        out.append(("reject", session_id, int(m.message_id), m.msg_type, reason, None, None, None, None, None, None, None))
+            reason = "not started" if opened is None or early else "after finalize" if s["closed"] else "expired"
+            out.append(("reject", session_id, message_id, m.msg_type, reason, None, None, None, None, None, None, None))
+    s["seen"] = sorted(seen)
     state.update((json.dumps(s),))
-    if s["open"] is not None:
-        # A late message must not shorten the memory of a session that is over.
-        seconds = TOMBSTONE_SECONDS if s.get("tombstone") else SESSION_TTL_SECONDS
-        state.setTimeoutTimestamp(max(s["open"]["ts"] // 1000 + seconds * 1000, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=[f.name for f in OUT.fields])
+    opened = s["open"] or {"id": None, "ts": None}
+    out.append(("state", session_id, opened["id"], "start", "closed" if s["closed"] else "open",
+                None, None, None, None, None, opened["ts"], _us(msgs["received_at"].max())))
+    frame = pd.DataFrame(out, columns=[f.name for f in OUT.fields])
+    yield frame.astype({f.name: "Int64" for f in OUT.fields if f.dataType == T.LongType()})
 
 
 def assemble_stream(messages: DataFrame) -> DataFrame:
-    """Stateful assembly: one stream of emitted sessions and rejected messages."""
-    distinct = messages.withWatermark("received_at", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["message_id"])
-    return distinct.groupBy("session_id").applyInPandasWithState(
-        _assemble_fn, OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    """Stateful assembly: one stream of emitted sessions, rejected messages and session states."""
+    return messages.groupBy("session_id").applyInPandasWithState(
+        _assemble_fn, OUT, STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def _sessions(batch: DataFrame) -> DataFrame:
@@ -160,13 +134,16 @@ class ChunkPipeline:
         self.folder = folder or job_folder(spark, "chunk-stream")
 
     def run(self) -> None:
-        sessions_dir, rejects_dir = f"{self.folder}/sessions", f"{self.folder}/rejects"
+        sessions_dir, rejects_dir, states_dir = (f"{self.folder}/{name}" for name in ("sessions", "rejects", "states"))
 
         def write(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
             _sessions(batch).write.mode("overwrite").parquet(f"{sessions_dir}/batch_id={batch_id}")
             batch.where(F.col("kind") == "reject").select("message_id", "session_id", "msg_type", "reason") \
                  .write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
+            batch.where(F.col("kind") == "state") \
+                 .select("session_id", "message_id", "msg_type", "reason", "started_at_us", F.col("finalized_at_us").alias("last_us")) \
+                 .write.mode("overwrite").parquet(f"{states_dir}/batch_id={batch_id}")
             batch.unpersist()
 
         q = assemble_stream(read_stream(self.spark, self.base_dir, "chunk_messages")).writeStream \
@@ -178,7 +155,15 @@ class ChunkPipeline:
         return self.spark.read.parquet(f"{self.folder}/sessions").drop("batch_id")
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/rejects").drop("batch_id")
+        """Rejected messages, and the starts of sessions that are still open or were abandoned."""
+        states = self.spark.read.parquet(f"{self.folder}/states")
+        last_us = states.agg(F.max("last_us")).first()[0]
+        now = states.groupBy("session_id").agg(F.max_by(F.struct("message_id", "msg_type", "reason", "started_at_us"), "batch_id").alias("s"))
+        age = F.lit(last_us) - F.col("started_at_us")
+        unfinished = now.select("session_id", "s.*").where("reason = 'open' and message_id is not null").withColumn(
+            "reason", F.when(age > SESSION_TTL_SECONDS * 1_000_000, "abandoned").otherwise("open"))
+        refused = self.spark.read.parquet(f"{self.folder}/rejects").drop("batch_id")
+        return refused.unionByName(unfinished.select(refused.columns))
 
 
 def stream_chunk_assembly(spark: SparkSession, base_dir: str) -> DataFrame:

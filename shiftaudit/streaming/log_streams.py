@@ -52,9 +52,9 @@ def start_archive(spark: SparkSession, base_dir: str, archive_dir: str, checkpoi
 
 def _client_lines(spark: SparkSession, base_dir: str, archive_dir: str) -> DataFrame:
     """Archived lines that name a client, with their original text."""
-    names = LG.client_names_list(client_names(Tables(spark, base_dir).hub_companies))
+    clients = client_names(Tables(spark, base_dir).hub_companies)
     archived = spark.readStream.schema("event_id long, ts timestamp, type string, original string, run_id long").parquet(archive_dir)
-    return LG.match_lines(archived.withColumnRenamed("original", "text"), names)
+    return LG.match_lines(archived.withColumnRenamed("original", "text"), clients)
 
 
 def _contains(text: str, marks: list[str]) -> bool:

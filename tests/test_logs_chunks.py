@@ -78,6 +78,40 @@ def test_streams_equal_batch(spark, small_dir):
     assert archive.count() == archive.select("event_id").distinct().count()
 
 
+def test_chunk_stream_keeps_late_messages(spark, tmp_path):
+    from shiftaudit.streaming.chunk_sessions import ChunkPipeline
+
+    # Made-up transfers; the second part arrives days later, with messages from before it.
+    parts = [
+        [_msg(1, 0, "a", "start", total=2), _msg(2, 1, "a", "chunk", ["x", "y"]), _msg(3, 2, "a", "finalize"),
+         _msg(4, 5, "b", "start", total=1), _msg(5, 5000, "c", "start", total=1)],
+        [_msg(6, 3, "a", "chunk", ["late"]), _msg(7, 6, "b", "chunk", ["z"]), _msg(8, 7, "b", "finalize"),
+         _msg(9, 1, "d", "chunk", ["no start"]), _msg(2, 1, "a", "chunk", ["x", "y"]), _msg(10, 9, "e", "start", total=1)],
+    ]
+    for part in parts:
+        _messages(spark, part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/chunk_messages.parquet")
+        pipe = ChunkPipeline(spark, str(tmp_path), folder=f"{tmp_path}/job")
+        pipe.run()
+        assert rows_of_spark(pipe.sessions()) == rows_of_spark(logs.chunk_session_assembly(spark, str(tmp_path)))
+        assert rows_of_spark(pipe.rejects()) == rows_of_spark(logs.chunk_rejects(spark, str(tmp_path)))
+    assert {r["message_id"]: r["reason"] for r in pipe.rejects().collect()} == \
+        {5: "open", 6: "after finalize", 9: "not started", 10: "abandoned"}
+
+
+def test_long_client_lists_are_joined(spark):
+    from shiftaudit.operators import logs as LG
+
+    # Made-up lines and names, some shorter than a piece, one inside another.
+    texts = ["Alpha Shop and Alpha Shop again", "AB", "xABx Élan", "", None, "nothing"]
+    lines = spark.createDataFrame([(i, 1, None, "stdout", t) for i, t in enumerate(texts)],
+                                  "event_id long, run_id long, ts timestamp, type string, text string")
+    clients = spark.createDataFrame([(1, "Alpha Shop"), (2, "Shop"), (3, "AB"), (4, "Élan"), (5, ""), (6, None), (7, "Alpine")],
+                                    "companyid long, companyname string")
+    found = [rows_of_spark(LG.match_lines(lines, clients, shipped).select("event_id", "companyid")) for shipped in (10, 1)]
+    assert found[0] == found[1]
+    assert len(found[0]) == 5
+
+
 def test_archive_restart_writes_each_line_once(spark, small_dir, tmp_path):
     from shiftaudit.streaming.log_streams import LogPipeline
 
