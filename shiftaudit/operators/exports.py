@@ -120,6 +120,18 @@ def run_history(parsed: DataFrame) -> DataFrame:
     )
 
 
+def run_records(stats: DataFrame, names: DataFrame, run_ts_ms: int) -> DataFrame:
+    """Comparison counts per (run, client) as the export files that ``run_history`` reads."""
+    at = F.lit(run_ts_ms).cast("bigint")
+    name = F.concat_ws("-", at, F.col("run_id"), F.col("companyid"))
+    body = F.to_json(F.struct(
+        F.col("companyid").cast("string").alias("clientId"), F.col("companyname").alias("clientName"), at.alias("runTimestamp"),
+        F.lit("success").alias("status"), *[F.col(column).alias(member) for column, member in RUN_COUNTS.items()]))
+    return stats.join(names, "companyid", "left").select(
+        F.concat(F.lit("comparisons/"), name, F.lit(".json")).alias("file_path"), "run_id", F.lit("comparisons").alias("folder"),
+        F.concat(name, F.lit(".json")).alias("file_name"), F.timestamp_millis(at).alias("modified_at"), body.alias("body"))
+
+
 def latest_comparison(history: DataFrame, companies: DataFrame) -> DataFrame:
     """Newest comparison workbook per company id, by file modification time."""
     ids = companies.select("companyid").distinct()

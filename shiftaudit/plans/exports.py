@@ -6,6 +6,8 @@ results in SQL over the tables (DuckDB JSON functions).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from shiftaudit.session import materialize
 from shiftaudit.sources import export_docs as D
 from shiftaudit.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 class ExportInputs:
     """Parsed export files and the client list, shared by the export jobs."""
@@ -66,8 +70,11 @@ def latest_portal_export(spark, base_dir) -> DataFrame:
 
 
 def run_history(spark, base_dir) -> DataFrame:
-    """All comparison run records, newest first."""
-    return ExportInputs(spark, base_dir).history().drop("modified_at").orderBy(F.col("run_timestamp").desc_nulls_last())
+    """All comparison run records, newest first; the number of damaged ones is logged."""
+    files = Tables(spark, base_dir).export_files.where("folder = 'comparisons'")
+    parsed = materialize(D.parsed_files(files))
+    log.info("run history: %d files skipped", parsed.where(~(F.col("doc.valid") & F.col("doc.is_object"))).count())
+    return X.run_history(parsed).drop("modified_at").orderBy(F.col("run_timestamp").desc_nulls_last())
 
 
 def latest_comparison(spark, base_dir) -> DataFrame:

@@ -141,6 +141,25 @@ def employee_hours_backfill(spark, base_dir, months=None) -> DataFrame:
     return out.withColumnRenamed("period", "period_month")
 
 
+# --------------------------------------------------------------------- writers
+
+def _replace_parts(report: DataFrame, part: str, out_dir: str) -> None:
+    """Write a report by ``part``; parts that the report doesn't hold stay as they are."""
+    # Ranges keep the files of a part few, and split a part that is large.
+    report.repartitionByRange(part, "store_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(part).parquet(out_dir)
+
+
+def write_store_hours(spark, base_dir, out_dir: str, start_date=None, end_date=None) -> None:
+    """Write the store report, replacing the tenants that it holds."""
+    _replace_parts(store_hours_report(spark, base_dir, start_date, end_date), "company_id", out_dir)
+
+
+def write_employee_months(spark, base_dir, out_dir: str, months=None) -> None:
+    """Write the employee report of the given months, or of all, replacing only those months."""
+    _replace_parts(employee_hours_backfill(spark, base_dir, months), "period_month", out_dir)
+
+
 # --------------------------------------------------------------------- equivalent SQL
 
 _PARAMS = """p AS (SELECT CAST(date_trunc('month', current_date) AS DATE) AS s, current_date AS e)"""

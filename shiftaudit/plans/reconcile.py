@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftaudit.operators import exports as X
 from shiftaudit.operators import reconcile as C
+from shiftaudit.operators.registry import client_names
 from shiftaudit.plans.exports import ExportInputs
 from shiftaudit.plans.logs import log_client_matches
 from shiftaudit.session import materialize
 from shiftaudit.sources import export_docs as D
+from shiftaudit.sources.tables import table_path
 
 
 class ReconcileInputs:
@@ -106,8 +109,8 @@ def write_reconciliation(spark: SparkSession, base_dir: str, out_dir: str, run_t
     """Write database rows, portal rows and differences per run and client, and run records.
 
     Outputs are appended under ``run_ts=<run_ts_ms>`` partitions so earlier
-    runs are never overwritten; one run-metadata record per reconciled client
-    carries the counts.
+    runs are never overwritten.  One record per reconciled client carries the
+    counts; ``run_history(spark, out_dir)`` reads them back.
     """
     r = ReconcileInputs(spark, base_dir)
     kept, first, diffs = r.reconciled()
@@ -117,4 +120,4 @@ def write_reconciliation(spark: SparkSession, base_dir: str, out_dir: str, run_t
     first.where(F.col("side") == "portal").select(stamp, "*").write.mode("append").partitionBy(*parts).parquet(f"{out_dir}/portal_rows")
     diffs.select(stamp, "*").write.mode("append").partitionBy(*parts).parquet(f"{out_dir}/differences")
     stats = C.reconcile_stats(r.pairs, kept, diffs)
-    stats.select(stamp, "*", F.lit("success").alias("status")).write.mode("append").json(f"{out_dir}/runs")
+    X.run_records(stats, client_names(r.x.hub_companies), run_ts_ms).write.mode("append").parquet(table_path(out_dir, "export_files"))

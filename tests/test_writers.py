@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from shiftaudit.plans import audit, exports, html, reconcile, registry
+from shiftaudit.plans import audit, exports, hours, html, reconcile, registry
 
 
 def test_registry_versions_and_pointer(spark, small_dir, tmp_path):
@@ -27,7 +28,11 @@ def test_reconciliation_appends_per_run(spark, small_dir, tmp_path):
     diffs = spark.read.parquet(f"{out}/differences")
     assert diffs.count() == 2 * first
     assert sorted(r[0] for r in diffs.select("run_ts").distinct().collect()) == [1000, 2000]
-    assert spark.read.json(f"{out}/runs").where(F.col("run_ts") == 2000).count() > 0
+    history = exports.run_history(spark, out).where(F.col("run_timestamp") == 2000)
+    stats = reconcile.reconcile_stats(spark, small_dir)
+    counts = ["run_id", "total_db_records", "total_portal_records", "differences", "db_only", "portal_only", "matching"]
+    ids = F.col("client_id").cast("long").alias("companyid")
+    assert sorted(history.select(ids, *counts).collect()) == sorted(stats.select("companyid", *counts).collect())
 
 
 def test_export_rows_and_quarantine(spark, small_dir, tmp_path):
@@ -52,3 +57,16 @@ def test_audit_writes_one_document_per_tenant(spark, small_dir, tmp_path):
     assert docs.count() == tenants
     assert docs.select("company_id").distinct().count() == tenants
     assert spark.read.parquet(f"{out}/status").count() > 0
+
+
+def test_reports_replace_only_their_own_parts(spark, small_dir, tmp_path):
+    months, out = [dt.date(2026, 11, 1), dt.date(2026, 12, 1)], str(tmp_path / "months")
+    hours.write_employee_months(spark, small_dir, out, months)
+    files = set(os.listdir(f"{out}/period_month=2026-11-01"))
+    hours.write_employee_months(spark, small_dir, out, months[1:])
+    assert set(os.listdir(f"{out}/period_month=2026-11-01")) == files
+    assert spark.read.parquet(out).count() == hours.employee_hours_backfill(spark, small_dir, months).count() > 0
+    stores, period = str(tmp_path / "stores"), ("2026-12-01", "2026-12-31")
+    hours.write_store_hours(spark, small_dir, stores, *period)
+    hours.write_store_hours(spark, small_dir, stores, *period)
+    assert spark.read.parquet(stores).count() == hours.store_hours_report(spark, small_dir, *period).count() > 0
