@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from importlib import resources
 
 from shiftaudit.llm.fingerprints import fingerprint_documents, fingerprints_under_edits, matching_fingerprints
 from shiftaudit.llm.licences import KNOWN_TEXTS, find_licences
@@ -52,3 +53,27 @@ def test_licences_are_found_in_any_dress(spark):
     got = sorted((r.doc_id, r.licence, r.notices) for r in find_licences(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, id int")).collect())
     assert got[0] == (1, "MIT", []) and got[1] == (2, None, ["Apache-2.0"])
     assert got[2:] == [(3, None, []), (4, None, []), (5, None, []), (5, None, [])]
+
+
+def test_whole_licences_are_found_with_and_without_headings(spark):
+    texts = resources.files("shiftaudit.llm") / "licence_texts"
+    apache, gpl, bsd = ((texts / f"{n}.txt").read_text() for n in ("Apache-2.0", "GPL-3.0-only", "BSD-3-Clause"))
+    mit = KNOWN_TEXTS[0][1].removeprefix("MIT License")
+    # Owners are made up for the test.
+    owned = bsd.replace("The Regents of the University of California", "2020, Some Body").replace("the University", "Some Body").replace("THE REGENTS", "SOME BODY")
+    cases = [
+        ("Apache-2.0", apache), ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2021 Some Body")),
+        ("Apache-2.0", apache[:apache.index("   APPENDIX")]), ("GPL-3.0-only", gpl), ("GPL-3.0-only", gpl[gpl.index("Preamble"):]),
+        ("BSD-3-Clause", bsd), ("BSD-3-Clause", "BSD 3-Clause License\n\n" + owned), ("BSD-3-Clause", owned.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")),
+        ("MIT", "Copyright (c) 2020 Some Body\n" + mit), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Some Body\n" + mit), (None, apache[:5000]),
+    ]
+    cases += [(f.name.removesuffix(".txt"), f.read_text()) for f in texts.iterdir()]
+    found = find_licences(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string"))
+    assert {r.doc_id: r.licence for r in found.collect()} == {i: name for i, (name, _) in enumerate(cases)}
+
+
+def test_the_usual_header_lines_are_notices(spark):
+    header = '# Copyright 2020 Some Body\n#\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file'
+    rows = [(1, header), (2, "// SPDX-License-Identifier: MPL-2.0\ncode"), (3, "Licensed under nothing.")]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.notices for r in found.collect()} == {1: ["Apache-2.0"], 2: ["MPL-2.0"], 3: []}
