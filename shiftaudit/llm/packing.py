@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -34,20 +35,37 @@ CLASSES = 256
 # Rounds of column generation; each round's patterns pack everything, later ones with less padding.
 MOST_ROUNDS = 4000
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The look-ahead of SPLIT fails on about a million white-space characters in a row, so such runs are taken out from this length on.
+LONG_RUN = 500_000
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
 
 
 @cache
-def _encoder(ranks: bytes):
+def _encoder(ranks: bytes) -> Callable[[str], list[int]]:
+    """Text -> ids."""
     import tiktoken
 
-    pairs = map(bytes.split, ranks.splitlines())
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
+    pairs = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}
+    usual, space = (tiktoken.Encoding(name, pat_str=split, mergeable_ranks=pairs, special_tokens={}).encode_ordinary
+                    for name, split in (("ranks", SPLIT), ("space", r"\s+")))
+
+    def encode(text: str) -> list[int]:
+        if len(text) < LONG_RUN:
+            return usual(text)
+        ids, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # As in SPLIT, the last white-space character before a word isn't part of the run.
+            end = run.end() - (run.end() < len(text))
+            ids += usual(text[at:run.start()]) + space(text[run.start():end])
+            at = end
+        return ids + usual(text[at:])
+    return encode
 
 
 def _piece_rows(ranks: bytes, capacity: int, with_ids: bool):
     """Arrow map: documents -> pieces of at most ``capacity`` tokens."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks).encode_ordinary
+        encode = _encoder(ranks)
         for batch in batches:
             out = [[] for _ in range(6)]
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):

@@ -45,6 +45,17 @@ def test_packed_ids_give_back_every_document(spark):
     assert len(sequences) <= 1.1 * total / 2048 + 2
 
 
+def test_very_long_white_space_has_the_same_ids(spark):
+    long = " " * 1_200_000
+    texts = [long, f"one{long}two", f"a\n{long}\n.{long}\tb  c", "\u3000\n" * 600_000 + "\x1c" + long + "7"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pack_documents(df, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), with_ids=True).collect()
+    encode = tokenizer()
+    for i, text in enumerate(texts):
+        own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
+        assert np.frombuffer(b"".join(r.ids for r in own), "<u4").tolist() == encode.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(df, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == 0
