@@ -29,11 +29,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles, the one with the smallest id.
 
-    Repeated rows stay once, and rows without an id stay.
+    Rows are told apart by a 64-bit hash of id and text, as ids may be missing
+    or repeated.  A row without an id stays only if no other of its group has one.
     """
-    groups = group_similar_texts(docs, words=5, percent=80)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = group_similar_texts(keyed.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80)
+    ids = keyed.select("row_key", F.col("doc_id").alias("id")).dropDuplicates(["row_key"])
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first")
+    kept = groups.withColumnRenamed("doc_id", "row_key").join(ids, "row_key").groupBy("component_id").agg(first).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
