@@ -1,10 +1,11 @@
 """Removal of long word sequences that occur more than once in a corpus.
 
-The corpus is seen as a de Bruijn graph: an edge is a run of ``k`` words, and a
-text is a path of edges.  Of the edges under each window of ``window`` words,
-the one with the smallest hash stands for the window, so that equal windows
-always have the same edge.  The windows in a row with equal edges form a *path*
-(which may pass the edge more than once, as in "la la la"):
+An *edge* is a run of ``k`` words.  Of the edges under each window of
+``window`` words, the one with the smallest hash stands for the window, so that
+equal windows always have the same edge.  The windows of one text that follow
+each other with equal edges form a *path* (which may pass the edge more than
+once, as in "la la la").  Paths are formed within each text and compared whole,
+by their hashes:
 
 * an edge met once in the corpus needs no further look;
 * where all occurrences of an edge lie on the same path (no branch), or a path
