@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftaudit.llm.mixing import mix_sources
+from shiftaudit.llm.mixing import mix_sources, ordinary_words
 from shiftaudit.llm.packing import pack_documents
 from shiftaudit.llm.quality import GOOD_FROM, id_remainder, score_quality
 from shiftaudit.llm.repeated_spans import remove_repeated_spans
@@ -47,8 +47,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Whole documents, as often as the mix of sources takes them."""
-    mixed = mix_sources(docs, cut_last=False)
+    """Whole documents, as often as the mix of sources takes them; those with words of ordinary length are likelier drawn."""
+    mixed = mix_sources(docs, quality=ordinary_words(F.col("text")), cut_last=False)
     return mixed.where("passes > 0").withColumn("again", F.explode(F.sequence(F.lit(1), F.col("passes")))).select(docs.columns)
 
 

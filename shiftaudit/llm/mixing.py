@@ -82,6 +82,11 @@ def mix_sources(docs: DataFrame, source_weights: tuple[float, ...] = (5.0, 2.0,
                          F.when(F.col("size") > 0, whole + (part > 0).cast("int")).otherwise(0).cast("int").alias("passes"))
 
 
+def ordinary_words(text: Column) -> Column:
+    """Weight of a document: 1 where its words have an ordinary length on average, else a fifth."""
+    return F.when(F.try_divide(F.length(text), count_words(text)).between(3, 12), 1.0).otherwise(0.2)
+
+
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of 150 % of all words takes, sources weighing 5, 2 and 1 in turn.
 
@@ -89,6 +94,4 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     likely to be drawn as others.
     """
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text", "source")
-    letters = F.length("text") / count_words(F.col("text"))
-    ordinary = F.when(letters.between(3, 12), 1.0).otherwise(0.2)
-    return mix_sources(docs, quality=ordinary).drop("text", "source")
+    return mix_sources(docs, quality=ordinary_words(F.col("text"))).drop("text", "source")

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small tables."""
 
+from collections import Counter
+
 import corpus_pipeline
 
 
@@ -9,3 +11,11 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(4, a), (5, b), (3, c), (None, "alone"), (7, "x y"), (8, None)], key=str)
+
+
+def test_the_mix_prefers_documents_with_ordinary_words(spark):
+    rows = [(i, " ".join(["word" if i % 2 else "w"] * 20), "web") for i in range(400)] + [(400, " ", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    times = Counter(r.doc_id for r in corpus_pipeline.mix_to_weights(spark, docs, "").collect())
+    again = Counter(doc_id % 2 for doc_id, n in times.items() if n == 2)
+    assert len(times) == 400 and sum(again.values()) == 200 and again[1] > 1.5 * again[0]
