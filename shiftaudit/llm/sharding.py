@@ -28,7 +28,12 @@ def split_evenly(total: int, parts: int) -> list[int]:
 
 
 def _hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
-    """How many of ``drawn`` rows are among ``good``; above a billion rows from the normal law of equal mean and variance."""
+    """How many of ``drawn`` rows are among ``good``.
+
+    NumPy draws up to a billion rows.  Beyond, the law is summed up from the
+    ratios of neighbouring probabilities, over all counts that a double can tell
+    from impossible ones.
+    """
     total = good + bad
     if not drawn or not good:
         return 0
@@ -36,7 +41,11 @@ def _hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -
         return int(rng.hypergeometric(good, bad, drawn))
     mean = drawn * (good / total)
     spread = (mean * (bad / total) * ((total - drawn) / max(1, total - 1))) ** 0.5
-    return min(good, drawn, max(0, drawn - bad, round(rng.normal(mean, spread))))
+    low, high = max(0, drawn - bad, int(mean - 12 * spread) - 60), min(good, drawn, int(mean + 12 * spread) + 60)
+    k = np.arange(low, high, dtype=float)
+    logs = np.concatenate([[0.0], np.cumsum(np.log((good - k) / (k + 1) * ((drawn - k) / (bad - drawn + k + 1))))])
+    chances = np.cumsum(np.exp(logs - logs.max()))
+    return min(high, low + int(np.searchsorted(chances, rng.random() * chances[-1], "right")))
 
 
 def communication_matrix(partition_sizes: list[int], shard_sizes: list[int], seed: int) -> list[list[int]]:

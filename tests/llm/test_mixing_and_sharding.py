@@ -2,10 +2,11 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from shiftaudit.llm.mixing import mix_sources
-from shiftaudit.llm.sharding import communication_matrix, shuffle_into_shards
+from shiftaudit.llm.sharding import _hypergeometric, communication_matrix, shuffle_into_shards
 
 
 def expected_targets(sizes, weights, share, most):
@@ -85,3 +86,12 @@ def test_empty_tables(spark):
     df = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(df).count() == 0
     assert shuffle_into_shards(df, 4).count() == 0
+
+
+def test_draws_from_billions_of_rows_follow_the_exact_law():
+    rng = np.random.default_rng(3)
+    # With so many rows, 10 draws at a chance of 1 in 100 are all but binomial: 0.43 % give two or more.
+    few = [_hypergeometric(rng, 4 * 10**7, 396 * 10**7, 10) for _ in range(20_000)]
+    assert 50 < sum(n >= 2 for n in few) < 125
+    many = [_hypergeometric(rng, 10**9, 39 * 10**9, 2 * 10**7) for _ in range(2000)]
+    assert abs(np.mean(many) - 500_000) < 80 and 640 < np.std(many) < 760
