@@ -36,6 +36,7 @@ def _search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
     order = np.argsort(places, axis=0, kind="stable").T
     places = np.take_along_axis(places.T, order, axis=1)
     need = int(np.ceil(COLLISIONS * LINES))
+    repeated = len(np.unique(ids)) < len(ids)
     for query_id, query in zip(query_ids, queries, strict=True):
         norm = np.sqrt((query * query).sum())
         centre, half = (query / norm) @ lines, FIRST
@@ -57,7 +58,10 @@ def _search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
                 seen[now] = True
                 found = np.concatenate([found, now])
                 scores = np.concatenate([scores, (vectors[now] * query).sum(axis=1) / (norms[now] * norm)])
-                best = np.lexsort((ids[found], -scores))[:k]
+                best = np.lexsort((ids[found], -scores))
+                if repeated:
+                    best = best[np.sort(np.unique(ids[found[best]], return_index=True)[1])]
+                best = best[:k]
                 found, scores = found[best], scores[best]
             if seen.all() or len(found) == k and half >= REACH * np.sqrt(max(0.0, 2 - 2 * scores[-1])):
                 break
@@ -70,9 +74,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables have ``vec_id`` and ``embedding``.  Scores are cosines of the
     original vectors in double precision; equal ones go by smaller ``vec_id``.
-    A query's own id is no candidate.  Vectors that are null, zero, hold a null
-    or a number that isn't finite, or have another length than the first valid
-    query, take no part.  Every block of vectors meets every block of queries
+    A query's own id is no candidate.  Vectors that are null, zero, or hold a
+    null or a number that isn't finite take no part; the others are compared
+    with those of their own length.  Where an id has several vectors, the
+    largest cosine counts, so that no id takes two ranks.  Every block of vectors meets every block of queries
     in a task of its own, so neither side is ever held whole.
     """
     def valid(df: DataFrame) -> DataFrame:
@@ -81,10 +86,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         return (df.select(F.col("vec_id").cast("long").alias("vec_id"), numbers.alias("v"))
                 .where(F.col("vec_id").isNotNull() & finite & F.exists("v", lambda x: x != 0)))
 
-    vectors, queries = valid(vectors), valid(queries)
-    first = queries.select(F.size("v").alias("n")).first()
-    length = first["n"] if first else 0
-    vectors, queries = vectors.where(F.size("v") == length), queries.where(F.size("v") == length)
+    vectors, queries = (df.withColumn("length", F.size("v")) for df in (valid(vectors), valid(queries).distinct()))
     blocks, query_blocks = (max(1, -(-df.count() // size)) for df, size in ((vectors, BLOCK), (queries, QUERY_BLOCK)))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
@@ -97,7 +99,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             found = _search(rows.vec_id.to_numpy(), np.stack(rows.v), asked.vec_id.to_numpy(), np.stack(asked.v), k)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    found = left.groupBy("block", "queries").cogroup(right.groupBy("block", "queries")).applyInPandas(search, "query_id long, vec_id long, score double")
+    task = ["length", "block", "queries"]
+    found = (left.groupBy(*task).cogroup(right.groupBy(*task)).applyInPandas(search, "query_id long, vec_id long, score double")
+             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

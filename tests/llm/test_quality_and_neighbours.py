@@ -69,3 +69,11 @@ def test_recall_of_embeddings(spark):
     recall = np.mean([len(got[q] & {i for i, _ in v}) / len(v) for q, v in wanted.items()])
     print("recall", recall)
     assert recall >= 0.9
+
+
+def test_each_length_is_searched_and_no_id_takes_two_ranks(spark):
+    rows = [(0, [1.0, 0.0, 0.1])] * 7 + [(i, [1.0, i / 10, 0.0]) for i in range(1, 8)] + [(1, [1.0, 0.1, 0.0])] * 6
+    rows += [(100, [1.0, 1.0]), (101, [1.0, 0.5]), (102, [0.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(df, df.where("vec_id in (0, 100)"), k=5).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(0, i, i) for i in range(1, 6)] + [(100, 1, 101), (100, 2, 102)]
