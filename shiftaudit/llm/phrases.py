@@ -29,7 +29,7 @@ from shiftaudit.llm.storage import stored
 
 LONGEST = 4
 # Text indexed at a time; a longer document is cut between pieces.
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 2 << 20
 # Bits of the map of frequent pairs (16 MB).
 PAIR_BITS = 1 << 27
 _PAIR_FACTOR = 1_000_003

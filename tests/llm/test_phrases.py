@@ -64,7 +64,7 @@ def test_shards_hold_all_words_in_order(monkeypatch):
     shards = list(phrases._shards(iter([batch])))
     assert len(shards) > 3
     words = [w for lang, own in shards for w in own if w != b"\xff"]
-    assert b" ".join(words) == " ".join((t or "").replace(".", " ").replace("\n", " ") for t in texts if t).encode()
+    assert b" ".join(words).decode().split() == " ".join(t.replace(".", " ") for t in texts if t).split()
 
 
 def test_empty_table(spark):
