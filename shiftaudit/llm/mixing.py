@@ -9,6 +9,8 @@ order of their keys until the target is met.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -69,9 +71,11 @@ def mix_sources(docs: DataFrame, source_weights: tuple[float, ...] = (5.0, 2.0,
 
     weight = F.when((F.col("_quality") > 0) & (F.col("_quality") < float("inf")), F.col("_quality")).otherwise(1.0)
     key = -F.log(F.greatest(unit_hash(F.lit(seed), "doc_id", "text"), F.lit(1e-300))) / weight
-    keyed = sized.withColumn("_draw", 1 - F.exp(-key)).withColumn("_text", F.xxhash64("text"))
+    # The order of the keys as numbers from 0 to 1 that keep small weights apart.
+    keyed = sized.withColumn("_draw", F.atan(F.log(key)) / math.pi + 0.5).withColumn("_text", F.xxhash64("text"))
     ordered = total_before(keyed, "_source", F.col("_draw"), F.col("size"), "_before", ["doc_id", "_text"])
-    joined = ordered.join(targets, F.col("_source") == F.col("source_key"))
+    targets = targets.select(F.col("source_key").alias("_key"), "source_size", "target")
+    joined = ordered.join(targets, F.col("_source") == F.col("_key"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     left = F.round(F.col("target") - whole * F.col("source_size")).cast("long") - F.col("_before")
     if cut_last:

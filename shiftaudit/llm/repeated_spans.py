@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftaudit.llm.storage import stored
@@ -78,7 +78,7 @@ def _path_rows(window: int):
     return rows
 
 
-PATH_SCHEMA = "doc_id long, text_hash int, start int, windows int, places int, edge long, path long"
+PATH_SCHEMA = "doc_id long, text_hash binary, start int, windows int, places int, edge long, path long"
 
 
 def _covered(n_words: int, starts, counts, window: int) -> np.ndarray:
@@ -155,7 +155,12 @@ def _cut_rows(window: int, digest: bool):
     return rows
 
 
-def remove_repeated_spans(docs: DataFrame, window: int = 35, digest: bool = False) -> DataFrame:
+def text_hash() -> Column:
+    """128 bits that tell texts with the same id, or without one, apart."""
+    return F.unhex(F.md5("text"))
+
+
+def remove_repeated_spans(docs: DataFrame, window: int = 35, digest: bool = False, keep_first: bool = False) -> DataFrame:
     """Every word under a window of ``window`` words that starts at two or more places in ``docs`` goes.
 
     Words are runs of characters other than space, tab, line feed, vertical
@@ -169,7 +174,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35, digest: bool = Fals
     """
     columns = [c for c in docs.columns if c != "text" and not digest or c == "doc_id"]
     docs = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                       F.hash("text").alias("text_hash"))
+                       text_hash().alias("text_hash"))
     place = ["doc_id", "text_hash"]
     paths = stored(docs.select(*place, "text").mapInArrow(_path_rows(window), PATH_SCHEMA), "paths")
     edges = paths.groupBy("edge").agg(F.sum("places").alias("n")).where("n > 1").select("edge")
@@ -178,7 +183,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35, digest: bool = Fals
     known = stored(repeated.groupBy("edge", "path").agg(F.count("*").alias("n"), F.max("places").alias("places"), F.min(F.struct(*place, "start", "windows")).alias("one")), "distinct-paths")
     branching = known.groupBy("edge").agg(F.count("*").alias("paths"), F.max("places").alias("places")).where("paths > 1 or places > 1").select("edge")
     to_compare = known.join(branching, "edge").select("one.*", F.lit(True).alias("open"))
-    whole = (repeated.join(known.where("n > 1").select("edge", "path"), ["edge", "path"])
+    again = F.lit(not keep_first) | ~F.struct(*place, "start", "windows").eqNullSafe(F.col("one"))
+    whole = (repeated.join(known.where("n > 1").select("edge", "path", "one"), ["edge", "path"]).where(again)
              .select(*place, "start", "windows", F.lit(False).alias("open")))
     per_text = (to_compare.union(whole).distinct().groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
                 .agg(F.collect_list(F.struct("start", "windows", "open")).alias("paths")))
@@ -187,13 +193,14 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35, digest: bool = Fals
     texts = stored(found.select("row", "text", "paths").mapInArrow(
         _open_rows(window, digest), f"row {row_type}, n_words long, done string, text string, "
         "paths array<struct<start:int,windows:int,open:boolean>>, at array<int>, codes array<long>")
-        .withColumn("text_hash", F.hash("text")), "texts-to-cut")
+        .withColumn("text_hash", text_hash()), "texts-to-cut")
 
     windows = (texts.where(F.size("at") > 0)
                .select(F.col("row.doc_id").cast("long").alias("doc_id"), "text_hash", F.explode(F.arrays_zip("at", "codes")).alias("w"))
                .select(*place, F.col("w.at").alias("at"), F.col("w.codes").alias("code")))
-    twice = windows.distinct().groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
-    spots = (windows.join(twice, "code").groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    twice = windows.distinct().groupBy("code").agg(F.count("*").alias("n"), F.min(F.struct(*place, "at")).alias("one")).where("n > 1")
+    again = F.lit(not keep_first) | ~F.struct(*place, "at").eqNullSafe(F.col("one"))
+    spots = (windows.join(twice.select("code", "one"), "code").where(again).groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
              .agg(F.collect_set("at").alias("repeated")))
     touched = texts.where("paths is not null").join(
         spots, F.col("row.doc_id").cast("long").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shiftaudit.llm.repeated_spans import remove_repeated_spans, window_edges
 
@@ -51,6 +52,33 @@ def test_text_keeps_its_spacing_and_other_columns(spark):
     assert got == {1: ("a", "One\n\n tail  end", 12), 2: ("b", "", 12), 3: ("c", "left  alone\n", 0)}
 
 
+def test_texts_without_an_id_may_share_a_short_hash(spark):
+    passage = " ".join(f"s{i}" for i in range(12))
+    made = spark.range(400_000).select((F.col("id") % 2).alias("odd"), F.concat(F.col("id").cast("string"), F.lit(" "), F.lit(passage)).alias("text"))
+    made = made.withColumn("text", F.when(F.col("odd") == 1, F.concat(F.split("text", " ")[0], F.lit(" alone"))).otherwise(F.col("text")))
+    one = lambda odd: F.max(F.when(F.col("odd") == odd, F.col("text")))
+    pair = made.groupBy(F.hash("text")).agg(one(0).alias("a"), one(1).alias("b")).where("a is not null and b is not null").first()
+    texts = [pair.a, pair.b, passage, "x y"]
+    df = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    got = sorted(tuple(r)[1:] for r in remove_repeated_spans(df, window=10, digest=True).select("doc_id", "n_words", "n_removed", "kept_sha256").collect())
+    assert got == sorted(r[1:] for r in brute_force([(None, t) for t in texts], 10))
+
+
+def test_the_first_copy_can_stay(spark):
+    rows = made_up_rows(4)
+    df = spark.createDataFrame([(d, t, "x") for d, t in rows if d != 103], "doc_id long, text string, n_words string")
+    got = {r.doc_id: r for r in remove_repeated_spans(df, window=10, keep_first=True).collect()}
+    places = {}
+    for doc_id, text in sorted((d, t or "") for d, t in rows if d != 103):
+        words = text.split()
+        for i in range(len(words) - 9):
+            places.setdefault(tuple(words[i:i + 10]), []).append((doc_id, i))
+    gone = {(d, j) for found in places.values() for d, i in found[1:] for j in range(i, i + 10)}
+    for doc_id, text in rows:
+        if doc_id != 103:
+            assert (got[doc_id].text or "").split() == [w for j, w in enumerate((text or "").split()) if (doc_id, j) not in gone]
+
+
 def test_empty_table(spark):
     assert remove_repeated_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
