@@ -19,41 +19,62 @@ from shiftaudit.llm.similar_sets import group_similar_texts
 from shiftaudit.llm.storage import stored
 
 
+def _with_row(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, and all columns as one, so that no step's own columns meet them."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("row"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality score doesn't reject."""
+    """Documents that the quality score doesn't reject.
+
+    Null and empty texts have a score like others; repeated rows share theirs.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = score_quality(docs, labels, calibrate=id_remainder() == 1)
-    return scored.where(F.col("score") >= GOOD_FROM).select(docs.columns)
+    scored = score_quality(_with_row(docs, "doc_id", "text"), labels, calibrate=id_remainder() == 1)
+    return scored.where(F.col("score") >= GOOD_FROM).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles, the one with the smallest id.
 
     Rows are told apart by a 64-bit hash of id and text, as ids may be missing
-    or repeated.  A row without an id stays only if no other of its group has one.
+    or repeated.  A row without an id stays only if no other of its group has
+    one.  Repeated rows become one; null and empty texts are like no other.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    keyed = _with_row(docs, "doc_id", "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
     groups = group_similar_texts(keyed.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80)
     ids = keyed.select("row_key", F.col("doc_id").alias("id")).dropDuplicates(["row_key"])
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first")
     kept = groups.withColumnRenamed("doc_id", "row_key").join(ids, "row_key").groupBy("component_id").agg(first).select("first.row_key")
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the runs of 50 words that occur more than once; emptied documents go."""
-    left = remove_repeated_spans(docs, window=50)
-    return left.where("n_removed = 0 or n_removed < n_words").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents in which runs of 50 words that stand in an earlier place too are cut; emptied documents go.
+
+    Documents without words, null or empty, stay as they are.
+    """
+    left = remove_repeated_spans(_with_row(docs, "doc_id", "text"), window=50, keep_first=True)
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.where("n_removed = 0 or n_removed < n_words").select(row.alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Whole documents, as often as the mix of sources takes them; those with words of ordinary length are likelier drawn."""
-    mixed = mix_sources(docs, quality=ordinary_words(F.col("text")), cut_last=False)
-    return mixed.where("passes > 0").withColumn("again", F.explode(F.sequence(F.lit(1), F.col("passes")))).select(docs.columns)
+    """Whole documents, as often as the mix of sources takes them; those with words of ordinary length are likelier drawn.
+
+    Documents without words, null or empty, aren't drawn; repeated rows are drawn alike.
+    """
+    mixed = mix_sources(_with_row(docs, "doc_id", "text", "source"), quality=ordinary_words(F.col("text")), cut_last=False)
+    return mixed.where("passes > 0").withColumn("again", F.explode(F.sequence(F.lit(1), F.col("passes")))).select("row.*")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents and their places in sequences of 2048 tokens."""
+    """Pieces of documents and their places in sequences of 2048 tokens.
+
+    A null or empty text is one token; repeated rows are packed as often as they come.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
