@@ -32,8 +32,8 @@ NUMERIC_MEMBERS = ["NetHours", "NetCameraHours", "CameraNetHours", "MonitoredPer
 
 # Candidate member names per canonical field (list order is priority order).
 STORE_CANDIDATES = ["StoreName"]
-DB_USER_CANDIDATES = ["UserName", "username", "User_Name", "employeename", "employee_name"]
-PORTAL_USER_CANDIDATES = ["UserName"]
+PORTAL_USER_CANDIDATES = ["UserName", "userName", "username"]
+DB_USER_CANDIDATES = [*PORTAL_USER_CANDIDATES, "User_Name", "employeename", "employeeName", "EmployeeName", "employee_name"]
 
 # Cell values that mark a repeated header row.
 HEADER_WORDS = [
@@ -91,7 +91,9 @@ def _pick(names: list[str]) -> Column:
 
 
 def _text(names: list[str]) -> Column:
-    return js_trim(F.coalesce(_pick(names), F.lit("")))
+    """First candidate that isn't empty, trimmed only then, so that a blank one wins and gives ''."""
+    held = [F.col(f"e__{_slot(n)}") for n in names] + [F.col(f"f__{_slot(n.lower())}") for n in names]
+    return js_trim(F.coalesce(*[F.when(c != "", c) for c in held], F.lit("")))
 
 
 def normalise_db_rows(rows: DataFrame, keep: list[str]) -> DataFrame:

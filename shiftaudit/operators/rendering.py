@@ -22,11 +22,11 @@ def tenant_names(hub_companies: DataFrame) -> DataFrame:
 
 
 def envelopes(report: DataFrame, hub_companies: DataFrame) -> DataFrame:
-    """One export document per tenant holding its employee report rows."""
+    """One export document per tenant holding its employee report rows, in an order that reruns repeat."""
     names = tenant_names(hub_companies).withColumnRenamed("companyid", "company_id")
     docs = report.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("record_count"),
-        F.collect_list(F.struct(*EXPORT_FIELDS)).alias("data"))
+        F.sort_array(F.collect_list(F.struct(*EXPORT_FIELDS))).alias("data"))
     return docs.join(names, "company_id", "left").select(
         "company_id", "client_name", F.current_timestamp().alias("generated_at"), "record_count", "data")
 

@@ -36,6 +36,17 @@ def pick(fields, names):
     return None
 
 
+def text(fields, names):
+    for n in names:
+        if fields.get(n):
+            return trim(fields[n])
+    for n in names:
+        same = [v for k, v in fields.items() if k.lower() == n.lower()]
+        if same and same[-1]:
+            return trim(same[-1])
+    return ""
+
+
 def num(v):
     s = "".join(ch for ch in (v or "") if ch not in "%," + SPACE)
     m = re.match(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", s)
@@ -59,10 +70,9 @@ def key_part(s):
 
 
 def normalise(fields, side):
-    rec = {"rm": trim(pick(fields, ["RM"])), "dm": trim(pick(fields, ["DM"])),
-           "store_name": trim(pick(fields, ["StoreName"]))}
+    rec = {"rm": text(fields, ["RM"]), "dm": text(fields, ["DM"]), "store_name": text(fields, ["StoreName"])}
     if side == "db":
-        rec["user_name"] = trim(pick(fields, C.DB_USER_CANDIDATES))
+        rec["user_name"] = text(fields, ["UserName", "userName", "username", "User_Name", "employeename", "employeeName", "EmployeeName", "employee_name"])
         rec["net_hours"] = first_num(fields, ["NetHours", "NetCameraHours", "CameraNetHours"])
         rec["camera_net_hours"] = first_num(fields, ["CameraNetHours", "NetCameraHours", "NetHours"])
         p = pick(fields, ["MonitoredPercent"])
@@ -72,7 +82,7 @@ def normalise(fields, side):
             md, td = num(pick(fields, ["MonitorDays"])), num(pick(fields, ["TotalDays"]))
             rec["monitored_percent"] = math.floor(md / td * 10000 + 0.5) / 100 if td > 0 else 0.0
     else:
-        rec["user_name"] = trim(pick(fields, ["UserName"]))
+        rec["user_name"] = text(fields, ["UserName", "userName", "username"])
         cam = first_num(fields, ["CameraNetHours"])
         n = pick(fields, ["NetHours"])
         rec["net_hours"] = num(n) if n is not None else cam
@@ -192,3 +202,22 @@ def test_self_comparison_and_swap(spark, inputs):
     b = {(x["run_id"], x["companyid"], x["key"]): x["status"] for x in C.reconcile(swapped)[2].collect()}
     flip = {"DB_ONLY": "PORTAL_ONLY", "PORTAL_ONLY": "DB_ONLY", "DIFFERENT": "DIFFERENT"}
     assert {k: flip[v] for k, v in a.items()} == b
+
+
+def test_members_are_tried_in_order_and_a_blank_one_wins(spark):
+    rows = [(1, {"UserName": " ", "username": "Ann"}), (2, {"UserName": "", "employeename": "Y", "employeeName": "X"}), (3, {"EMPLOYEE_NAME": "Z", "username": None}),
+            (4, {"EmployeeName": "E", "employee_name": "F"}), (5, {"userName": "G", "username": "H", "NetHours": " ", "NetCameraHours": "7"})]
+    df = spark.createDataFrame(rows, "pos int, fields map<string,string>")
+    got = {r.pos: (r.user_name, r.net_hours) for r in C.normalise_db_rows(df, ["pos"]).collect()}
+    assert got == {1: ("", 0.0), 2: ("Y", 0.0), 3: ("Z", 0.0), 4: ("E", 0.0), 5: ("G", 7.0)}
+    portal = {r.pos: r.user_name for r in C.normalise_portal_rows(df, ["pos"]).collect()}
+    assert portal == {1: "", 2: "", 3: "", 4: "", 5: "G"}
+
+
+def test_noise_accounting_and_repeated_keys(spark):
+    sides = [("db", i, u, s) for i, (u, s) in enumerate([("ann", "S"), ("", "S"), ("bob", "Sub Total"), ("User Name", "S"), ("Ann ", "s")])]
+    recs = _records(spark, [(1, 1, side, i, "R", "D", s, u, 1.0, 1.0, 1.0) for side, i, u, s in [*sides, ("portal", 0, "total", "S")]])
+    assert {(r.side, r.pos): r.reason for r in C.noise_rows(recs).collect()} == {
+        ("db", 1): "empty user", ("db", 2): "total", ("db", 3): "header", ("portal", 0): "total"}
+    assert {tuple(r)[2:] for r in C.filter_accounting(recs).collect()} == {("db", 5, 2, False), ("portal", 1, 0, True)}
+    assert [tuple(r)[2:] for r in C.duplicate_keys(C.kept_records(recs)).collect()] == [("db", "s_ann", 2, 0)]
