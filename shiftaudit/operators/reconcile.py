@@ -265,14 +265,17 @@ def newest_pages(pages: DataFrame) -> DataFrame:
     return best.select("run_id", F.col("company_id").alias("companyid"), F.col("b.page_id").alias("page_id"))
 
 
+def extracted_fields() -> Column:
+    """The members of a row extracted from a page, under their names in portal exports."""
+    names = {"RM": "rm", "DM": "dm", "StoreName": "store_name", "UserName": "user_name", "NetHours": "net_hours",
+             "CameraNetHours": "camera_net_hours", "MonitoredPercent": "monitored_percent"}
+    return F.create_map(*[part for member, column in names.items() for part in (F.lit(member), F.col(column))])
+
+
 def page_records(extracted: DataFrame, pages: DataFrame) -> DataFrame:
     """Portal-side records from the rows extracted off each (run, company)'s newest page."""
     newest = newest_pages(pages)
-    fields = F.create_map(
-        F.lit("RM"), F.col("rm"), F.lit("DM"), F.col("dm"), F.lit("StoreName"), F.col("store_name"),
-        F.lit("UserName"), F.col("user_name"), F.lit("NetHours"), F.col("net_hours"),
-        F.lit("CameraNetHours"), F.col("camera_net_hours"), F.lit("MonitoredPercent"), F.col("monitored_percent"))
-    rows = extracted.select("page_id", F.col("row_idx").alias("pos"), fields.alias("fields")).join(newest, "page_id") \
+    rows = extracted.select("page_id", F.col("row_idx").alias("pos"), extracted_fields().alias("fields")).join(newest, "page_id") \
                     .withColumn("side", F.lit("portal"))
     keep = [*KEYS, "side", "pos"]
     return with_key(normalise_portal_rows(rows, keep).select(*keep, *RECORD_COLS))

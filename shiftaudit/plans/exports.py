@@ -46,7 +46,7 @@ class ExportInputs:
 
 def export_file_scan(spark, base_dir) -> DataFrame:
     """One row per data row of every valid database and portal export document."""
-    return D.export_rows(ExportInputs(spark, base_dir).parsed)
+    return D.export_rows(materialize(D.parsed_files(Tables(spark, base_dir).export_files)))
 
 
 def corrupt_export_files(spark, base_dir) -> DataFrame:

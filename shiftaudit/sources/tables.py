@@ -82,6 +82,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def append_new(df: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose ``key`` isn't stored yet; what is stored is never changed.
+
+    A run that was stopped halfway can be repeated: it adds what is missing.
+    """
+    if path_exists(df.sparkSession, path):
+        stored = df.sparkSession.read.schema(df.schema).parquet(path)
+        df = df.join(stored.select(key), key, "left_anti").select(df.columns)
+    df.write.mode("append").parquet(path)
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, base).punches`` reads the punches table."""
 
