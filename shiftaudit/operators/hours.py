@@ -37,8 +37,11 @@ def store_key(periods) -> list[str]:
 # ---------------------------------------------------------------- rounding
 
 def hours_from_minutes(minutes: Column) -> Column:
-    """minutes / 60 as DECIMAL(10,2), rounded half away from zero (exact)."""
-    return (minutes.cast("decimal(38,0)") / F.lit(60)).cast("decimal(10,2)")
+    """minutes / 60 as DECIMAL(10,2), rounded half away from zero (exact); null where it has more digits.
+
+    One impossible punch must not end the report of every tenant.
+    """
+    return (minutes.cast("decimal(38,0)") / F.lit(60)).try_cast("decimal(10,2)")
 
 
 def percent_2dp(numerator: Column, denominator: Column) -> Column:
@@ -172,14 +175,15 @@ class HoursInputs:
         total = self.store_open_days_raw().withColumnRenamed("total_days", "totaldays")
         return df.join(days, self.key, "left").join(total, self.key, "left")
 
-    def employee_hours(self, employees: DataFrame) -> DataFrame:
+    def employee_hours(self, employees: DataFrame, with_minutes: bool = False) -> DataFrame:
         emp = employees.select("company_id", "employee_id", F.col("username").alias("employeename"))
         rows = self._employee_store_minutes().join(self.snapshot, self.key).join(emp, ["company_id", "employee_id"])
         keys = [*self.pk, *SNAPSHOT_COLS, "employee_id", "employeename"]
         grouped = rows.groupBy(*keys).agg(F.sum("minutes").alias("minutes"))
         out = self._day_columns(grouped)
         return out.select(*keys, hours_from_minutes(F.col("minutes")).alias("netcamerahours"),
-                          F.col("monitordays").cast("bigint"), F.coalesce("totaldays", F.lit(0)).cast("bigint").alias("totaldays"))
+                          F.col("monitordays").cast("bigint"), F.coalesce("totaldays", F.lit(0)).cast("bigint").alias("totaldays"),
+                          *["minutes"] * with_minutes)
 
     def store_hours(self, employees: DataFrame) -> DataFrame:
         # Inner join to employees: unknown employees drop, repeated ids count k times.

@@ -145,16 +145,20 @@ def with_key(df: DataFrame) -> DataFrame:
                                          match_key_part(F.col("user_name"))))
 
 
-def normalized_records(rows: DataFrame, db_files: DataFrame, portal_files: DataFrame) -> DataFrame:
-    """Canonical records of each (run, client)'s resolved database and newest portal export."""
+def normalized_records(rows: DataFrame, db_files: DataFrame, portal_files: DataFrame, portal_side: bool = True) -> DataFrame:
+    """Canonical records of each (run, client)'s resolved database and newest portal export.
+
+    Without ``portal_side``, only the database records of the same pairs.
+    """
     pairs = db_files.select(*KEYS, F.col("file_path").alias("db_path")) \
         .join(portal_files.select(*KEYS, F.col("file_path").alias("portal_path")), KEYS)
     rows = rows.select("file_path", "pos", "fields")
     keep = [*KEYS, "side", "pos"]
-    db = normalise_db_rows(pairs.join(rows, F.col("db_path") == rows.file_path).withColumn("side", F.lit("db")), keep)
-    portal = normalise_portal_rows(
-        pairs.join(rows, F.col("portal_path") == rows.file_path).withColumn("side", F.lit("portal")), keep)
-    return with_key(db.unionByName(portal).select(*keep, *RECORD_COLS))
+    records = normalise_db_rows(pairs.join(rows, F.col("db_path") == rows.file_path).withColumn("side", F.lit("db")), keep)
+    if portal_side:
+        records = records.unionByName(normalise_portal_rows(
+            pairs.join(rows, F.col("portal_path") == rows.file_path).withColumn("side", F.lit("portal")), keep))
+    return with_key(records.select(*keep, *RECORD_COLS))
 
 
 def noise_reason(user: Column, store: Column, rm: Column, dm: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shiftaudit.functions.timecalc import MonthlyPeriods, resolve_period
 from shiftaudit.operators import hours as H
+from shiftaudit.session import materialize
 from shiftaudit.sources.tables import Tables
 
 
@@ -95,6 +96,15 @@ def employee_hours_report(spark, base_dir, start_date=None, end_date=None) -> Da
     return _period_inputs(spark, base_dir, start_date, end_date).employee_hours(t.employees).drop("period")
 
 
+def checked_employee_hours(spark, base_dir, start_date=None, end_date=None) -> tuple[DataFrame, DataFrame]:
+    """The employee hours report of the tenants it can be computed for, and ``companyid, error`` of the others."""
+    rows = _period_inputs(spark, base_dir, start_date, end_date).employee_hours(Tables(spark, base_dir).employees, with_minutes=True)
+    rows = materialize(rows.drop("period"))
+    failed = rows.where("minutes IS NOT NULL AND netcamerahours IS NULL").groupBy("company_id").agg(F.max(F.abs("minutes")).alias("most"))
+    report = rows.drop("minutes").join(failed, "company_id", "left_anti")
+    return report, failed.select(F.col("company_id").alias("companyid"), F.format_string("worked hours out of range: %d minutes", "most").alias("error"))
+
+
 def store_hours_report(spark, base_dir, start_date=None, end_date=None) -> DataFrame:
     """Camera hours, monitored days and open days per store version."""
     t = Tables(spark, base_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,15 @@ class ReconcileInputs:
         self.portal_files = x.latest_portal()
         self.pairs = self.db_files.select("run_id", "companyid").join(
             self.portal_files.select("run_id", "companyid"), ["run_id", "companyid"])
-        # Normalised records feed the noise filter, dedup, comparison and stats;
-        # they are kept once so each of those plans starts from them.
-        self.records = materialize(C.normalized_records(self.rows, self.db_files, self.portal_files))
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """Normalised records, written once as the noise filter, dedup, comparison and stats all start from them."""
+        return materialize(C.normalized_records(self.rows, self.db_files, self.portal_files))
+
+    def database_records(self) -> DataFrame:
+        """The database side alone, without reading a portal row."""
+        return materialize(C.normalized_records(self.rows, self.db_files, self.portal_files, portal_side=False))
 
     def reconciled(self):
         return C.reconcile(self.records)
