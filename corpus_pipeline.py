@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftaudit.llm.mixing import mix_sources, ordinary_words
@@ -20,8 +20,13 @@ from shiftaudit.llm.storage import stored
 
 
 def _with_row(docs: DataFrame, *columns: str) -> DataFrame:
-    """The named columns, and all columns as one, so that no step's own columns meet them."""
-    return docs.select(*columns, F.struct(*docs.columns).alias("row"))
+    """The named columns, and all columns but the text as one, so that no step's own columns meet them."""
+    return docs.select(*columns, F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, taken from what ``_with_row`` made of it."""
+    return [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +36,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     scored = score_quality(_with_row(docs, "doc_id", "text"), labels, calibrate=id_remainder() == 1)
-    return scored.where(F.col("score") >= GOOD_FROM).select("row.*")
+    return scored.where(F.col("score") >= GOOD_FROM).select(_columns(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ids = keyed.select("row_key", F.col("doc_id").alias("id")).dropDuplicates(["row_key"])
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first")
     kept = groups.withColumnRenamed("doc_id", "row_key").join(ids, "row_key").groupBy("component_id").agg(first).select("first.row_key")
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(_columns(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +60,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Documents without words, null or empty, stay as they are.
     """
     left = remove_repeated_spans(_with_row(docs, "doc_id", "text"), window=50, keep_first=True)
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.where("n_removed = 0 or n_removed < n_words").select(row.alias("row")).select("row.*")
+    left = left.where("n_removed = 0 or n_removed < n_words").select(_columns(docs))
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +70,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Documents without words, null or empty, aren't drawn; repeated rows are drawn alike.
     """
     mixed = mix_sources(_with_row(docs, "doc_id", "text", "source"), quality=ordinary_words(F.col("text")), cut_last=False)
-    return mixed.where("passes > 0").withColumn("again", F.explode(F.sequence(F.lit(1), F.col("passes")))).select("row.*")
+    return mixed.where("passes > 0").withColumn("again", F.explode(F.sequence(F.lit(1), F.col("passes")))).select(_columns(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
