@@ -6,13 +6,15 @@ The ``*_SQL`` constants state the same results as SQL over the tables.
 from __future__ import annotations
 
 import logging
+import time
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftaudit.operators import hours as H
 from shiftaudit.operators import registry as R
-from shiftaudit.session import job_folder
+from shiftaudit.session import job_folder, materialize
 from shiftaudit.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -24,12 +26,19 @@ class RegistryInputs:
         self.t = t
         self.hub_companies = t.hub_companies
         self.union = R.hub_company_union(t.hub_companies, t.hub_servers, t.hub_app_access)
-        self.punch_counts = H.tenant_punch_counts(t.punches, t.hub_companies)
-        self.gate = R.tenant_gate(self.union, self.punch_counts)
         self.accounts = R.tenant_admin_accounts(t.employees)
         self.names = R.client_names(t.hub_companies)
         self.urls = R.app_urls(t.hub_app_access)
 
+    @cached_property
+    def punch_counts(self) -> DataFrame:
+        """Punches per tenant, counted once for the gate and the list of rejects."""
+        return materialize(H.tenant_punch_counts(self.t.punches, self.t.hub_companies))
+
+    @property
+    def gate(self) -> DataFrame:
+        return R.tenant_gate(self.union, self.punch_counts)
+
     def registry(self) -> DataFrame:
         return R.tenant_registry(R.registry_candidates(self.union, self.gate, self.accounts, self.names, self.urls))
 
@@ -86,11 +95,12 @@ def client_lookup(spark, base_dir) -> DataFrame:
 
 
 def write_registry(spark: SparkSession, base_dir: str, registry_root: str, version: str) -> str:
-    """Write the registry as a new version, then move the current-version pointer.
+    """Write the registry as a new version, then make it the current one.
 
-    Earlier versions stay readable under ``registry_root/version=...``; the
-    pointer file ``registry_root/_CURRENT`` is replaced only after the data
-    write committed.  Rejections are written beside the version and counted
+    Earlier versions stay readable under ``registry_root/version=...``.  The
+    versions are listed in ``registry_root/_VERSIONS``, where the last entry is
+    the current one.  An entry is one new file, added after the data write
+    committed, so a stop at any moment leaves a readable current version.  Rejections are written beside the version and counted
     per reason in the log.  No credential column is ever read or written.
     """
     inputs = RegistryInputs(spark, base_dir)
@@ -100,11 +110,17 @@ def write_registry(spark: SparkSession, base_dir: str, registry_root: str, versi
     rejects.write.mode("errorifexists").parquet(f"{target}/rejects")
     for row in spark.read.parquet(f"{target}/rejects").groupBy("reason").count().collect():
         log.info("registry rejects: %s = %d", row["reason"], row["count"])
-    spark.createDataFrame([(version,)], "version string").coalesce(1) \
-        .write.mode("overwrite").text(f"{registry_root.rstrip('/')}/_CURRENT")
+    spark.createDataFrame([(time.time_ns(), version)], "added_ns long, version string").coalesce(1) \
+        .write.mode("append").json(f"{registry_root.rstrip('/')}/_VERSIONS")
     return target
 
 
+def current_version(spark: SparkSession, registry_root: str) -> str:
+    """The version of a stored registry that was written last."""
+    listed = spark.read.schema("added_ns long, version string").json(f"{registry_root.rstrip('/')}/_VERSIONS")
+    return listed.agg(F.max_by("version", "added_ns")).first()[0]
+
+
 REGISTRY_TEXTS = ["companyname", "userid", "dbname", "liveserverip", "applandingurl", "landingurl"]
 
 
@@ -114,7 +130,7 @@ def stored_clients(spark: SparkSession, registry_root: str) -> DataFrame:
     A missing host or user is an empty text; a missing report URL is the landing URL.
     """
     root = registry_root.rstrip("/")
-    version = spark.read.text(f"{root}/_CURRENT").first()[0]
+    version = current_version(spark, root)
     schema = ", ".join(["companyid bigint", *(f"{name} string" for name in REGISTRY_TEXTS)])
     tenants = spark.read.schema(schema).json(f"{root}/version={version}/tenants")
     url = F.when(F.col("applandingurl") != "", F.col("applandingurl")).otherwise(F.col("landingurl"))

@@ -100,24 +100,17 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once, as Parquet in the shared checkpoint folder, and continue from the written copy.
 
     Used where a costly step (parsing documents in Python, a long chain of
-    normalisation) feeds several branches: each branch then reads the written
-    rows instead of repeating the step.  Cutting the lineage also keeps later
-    plans small: they start from a scan of the written rows rather than
-    carrying the whole upstream plan.  The copy lives in ``spark.checkpoint.dir``
-    (a shared folder on a cluster), so it survives the loss of any executor.
+    normalisation) feeds several branches: each branch then reads only the
+    columns and rows it needs instead of repeating the step.  Cutting the
+    lineage also keeps later plans small.  The copy lives in
+    ``spark.checkpoint.dir`` (a shared folder on a cluster), so it survives the
+    loss of any executor.
     """
-    return cut_lineage(df)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
     spark = df.sparkSession
     bound_plan_strings(spark)
-    root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
-
+    path = job_folder(spark, "written") + "/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

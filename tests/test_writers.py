@@ -13,8 +13,9 @@ from shiftaudit.plans import audit, exports, hours, html, reconcile, registry
 def test_registry_versions_and_pointer(spark, small_dir, tmp_path):
     root = str(tmp_path / "registry")
     registry.write_registry(spark, small_dir, root, "v1")
+    assert registry.current_version(spark, root) == "v1"
     registry.write_registry(spark, small_dir, root, "v2")
-    assert spark.read.text(f"{root}/_CURRENT").first()[0] == "v2"
+    assert registry.current_version(spark, root) == "v2"
     v1 = spark.read.json(f"{root}/version=v1/tenants").count()
     assert v1 == spark.read.json(f"{root}/version=v2/tenants").count() > 0
     assert "password" not in spark.read.json(f"{root}/version=v2/tenants").columns
