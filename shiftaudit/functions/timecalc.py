@@ -35,6 +35,11 @@ def minute_index(ts: Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(_MINUTE_MICROS))) / F.lit(_MINUTE_MICROS)).cast("bigint")
 
 
+def minute_time(index: Column) -> Column:
+    """The wall-clock time at which a minute of ``minute_index`` begins."""
+    return ntz(dt.datetime(1970, 1, 1)) + F.make_dt_interval(mins=index.cast("int"))
+
+
 def punch_minutes_col(punch_in: Column, punch_out: Column) -> Column:
     """Minute boundaries between punch-in and punch-out; null when out is null.
 

@@ -21,10 +21,10 @@ join and grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftaudit.functions.timecalc import punch_minutes_col
+from shiftaudit.functions.timecalc import minute_index, minute_time, punch_minutes_col
 
 SNAPSHOT_COLS = ["company_id", "am", "rm", "dm", "sm", "store_id", "store_name"]
 
@@ -273,3 +273,47 @@ def hours_accounting(punches: DataFrame, monitoring: DataFrame, factors: DataFra
     return rows.groupBy(*periods.keys, "company_id", outcome.alias("outcome")).agg(
         F.sum("punches").alias("punches"), F.sum("minutes").cast("bigint").alias("minutes"),
         F.sum(reported).cast("bigint").alias("report_minutes"))
+
+
+def double_counted_hours(punches: DataFrame, period) -> DataFrame:
+    """Employees with a minute that two or more punches cover, and how many minutes are counted again.
+
+    Punches are first merged by the minute they start in, so that an id shared
+    by very many punches has no more rows to put in order than the period has
+    minutes.
+    """
+    employee = ["company_id", "employee_id"]
+    begin, end = minute_index(F.col("punchintime")), minute_index(F.col("punchouttime"))
+    starts = period.tag_punches(punches.select(*employee, "punchintime", "punchouttime")) \
+        .select(*employee, begin.alias("begin"), end.alias("end")).where("end > begin") \
+        .groupBy(*employee, "begin").agg(F.count("*").alias("punches"), F.sum(F.col("end") - F.col("begin")).alias("minutes"), F.max("end").alias("end"))
+    earlier = Window.partitionBy(*employee).orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    rows = starts.withColumn("covered_to", F.coalesce(F.max("end").over(earlier), F.col("begin")))
+    again = (F.col("punches") > 1) | (F.col("covered_to") > F.col("begin"))
+    return rows.groupBy(*employee).agg(
+        F.sum("minutes").alias("minutes"),
+        F.sum(F.greatest(F.col("end") - F.greatest("begin", "covered_to"), F.lit(0))).alias("covered_minutes"),
+        F.min(F.when(again, F.col("begin"))).alias("first")) \
+        .where(F.col("first").isNotNull()) \
+        .select(*employee, "minutes", "covered_minutes", (F.col("minutes") - F.col("covered_minutes")).alias("double_minutes"),
+                minute_time(F.col("first")).alias("first_overlap"))
+
+
+def unmonitored_days(calendar: DataFrame, monitoring: DataFrame, punches: DataFrame, period) -> DataFrame:
+    """Stretches of successive open days of a store, none of them monitored.
+
+    A day is monitored if a monitoring record for it has a punch.  Closed days
+    and days without a calendar row don't interrupt a stretch.
+    """
+    in_period = lambda day: F.col(day).between(F.lit(period.start), F.lit(period.end))
+    day = ["company_id", "store_id", "day"]
+    open_days = calendar.where("isclosed = 0").select("company_id", "store_id", F.to_date("processdate").alias("day")).where(in_period("day")).distinct()
+    # Distinct first: a monitoring record with very many punches is one row by the time of the join.
+    used = punches.select("company_id", "storemonitoringid").distinct()
+    monitored = monitoring.where(in_period("monitoringfordate")).join(used, ["company_id", "storemonitoringid"], "left_semi") \
+        .select("company_id", "store_id", F.col("monitoringfordate").alias("day"), F.lit(1).alias("monitored")).distinct()
+    # Open days between the same two monitored days have the same number of monitored days before them.
+    so_far = Window.partitionBy("company_id", "store_id").orderBy("day")
+    rows = open_days.join(monitored, day, "left").withColumn("stretch", F.count("monitored").over(so_far))
+    return rows.where("monitored IS NULL").groupBy("company_id", "store_id", "stretch") \
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("open_days")).drop("stretch")

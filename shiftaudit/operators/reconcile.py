@@ -198,8 +198,8 @@ def duplicate_keys(kept: DataFrame) -> DataFrame:
 
 
 def dedup_first(kept: DataFrame) -> DataFrame:
-    """First record per (run, client, side, key) in file order."""
-    w = Window.partitionBy(*KEYS, "side", "key").orderBy("pos")
+    """First record per (run, client, side, key) in file order; records of one place go by their values."""
+    w = Window.partitionBy(*KEYS, "side", "key").orderBy("pos", *RECORD_COLS)
     return kept.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1).drop("rn")
 
 
@@ -288,20 +288,22 @@ def page_records(extracted: DataFrame, pages: DataFrame) -> DataFrame:
 def report_records(report: DataFrame, pairs: DataFrame) -> DataFrame:
     """Database-side records from the employee report, one copy per (run, company) in ``pairs``.
 
+    A report made for each run has a ``run_id`` and stays with that run.
     ``pos`` orders equal keys by (store_id, employee_id, sm, am) so the smallest is kept.
     """
     pct = F.when(F.col("monitordays").isNull(), F.lit(0.0)) \
            .otherwise(_exact_percent(F.col("monitordays"), F.col("totaldays")))
     hours = F.coalesce(F.col("netcamerahours").cast("double"), F.lit(0.0))
+    own_run = [c for c in report.columns if c == "run_id"]
     recs = report.select(
-        F.col("company_id").alias("companyid"),
+        *own_run, F.col("company_id").alias("companyid"),
         F.struct(F.col("store_id").alias("a"), F.col("employee_id").alias("b"),
                  F.col("sm").alias("c"), F.col("am").alias("d")).alias("pos"),
         js_trim(F.coalesce(F.col("rm"), F.lit(""))).alias("rm"), js_trim(F.coalesce(F.col("dm"), F.lit(""))).alias("dm"),
         js_trim(F.coalesce(F.col("store_name"), F.lit(""))).alias("store_name"),
         js_trim(F.coalesce(F.col("employeename"), F.lit(""))).alias("user_name"),
         hours.alias("net_hours"), hours.alias("camera_net_hours"), pct.alias("monitored_percent"))
-    return with_key(recs.join(pairs.select(*KEYS).distinct(), "companyid").withColumn("side", F.lit("db")))
+    return with_key(recs.join(pairs.select(*KEYS).distinct(), [*own_run, "companyid"]).withColumn("side", F.lit("db")))
 
 
 def _exact_percent(num: Column, den: Column) -> Column:
@@ -367,3 +369,35 @@ def discrepancy_history(portal_files: DataFrame, pairs: DataFrame, diffs: DataFr
             .select("companyid", "key", "runs_differing", F.col("first.run_id").alias("first_run_id"), F.col("last.run_id").alias("last_run_id"),
                     F.when(F.col("last.nth") == F.col("latest"), "open").otherwise("resolved").alias("state"), "streak",
                     F.col("last.status").alias("last_status"), F.col("last.summary").alias("last_summary")))
+
+
+def near_matches(diffs: DataFrame, max_edits: int = 2) -> DataFrame:
+    """One-sided differences of one store whose user names are at most ``max_edits`` edits apart.
+
+    Of a name cut into ``max_edits + 1`` parts, at least one part stands unchanged
+    in every name that near, at most ``max_edits`` places away.  Joining on such
+    parts finds all near names without comparing every two names of a store.
+    """
+    k = max_edits
+    side = lambda status, key, store, user: diffs.where(F.col("status") == status).select(
+        *KEYS, F.col("key").alias(f"{key}_key"), match_key_part(F.col(store)).alias("store"),
+        F.col(user).alias(f"{key}_user"), match_key_part(F.col(user)).alias(f"{key}_name"))
+    db = side("DB_ONLY", "db", "store_name", "user_name")
+    portal = side("PORTAL_ONLY", "portal", "portal_store_name", "portal_user_name")
+    numbers = lambda low, high: F.array(*[F.lit(n) for n in range(low, high + 1)])
+    cut = lambda length, nth: F.floor(length * nth / F.lit(k + 1)).cast("int")
+
+    def part(name: Column, length: Column, nth: Column, shift: Column) -> Column:
+        """The ``nth`` part of names of ``length``, read ``shift`` places away; null where it isn't inside ``name``."""
+        start, size = cut(length, nth) + shift, cut(length, nth + 1) - cut(length, nth)
+        return F.when((start >= 0) & (start + size <= F.length(name)), F.struct(
+            length.alias("length"), nth.alias("nth"), name.substr(start + 1, size).alias("text")))
+
+    name, other = F.col("db_name"), F.col("portal_name")
+    own = F.transform(numbers(0, k), lambda nth: part(name, F.length(name), nth, F.lit(0)))
+    near = F.flatten(F.transform(numbers(-k, k), lambda longer: F.flatten(F.transform(numbers(0, k), lambda nth: F.transform(
+        numbers(-k, k), lambda shift: part(other, F.length(other) + longer, nth, shift))))))
+    pairs = db.withColumn("part", F.explode(own)).join(
+        portal.withColumn("part", F.explode(F.array_distinct(F.array_compact(near)))), [*KEYS, "store", "part"])
+    found = pairs.withColumn("edits", F.levenshtein("db_name", "portal_name", k)).where("edits >= 0")
+    return found.select(*KEYS, "db_key", "portal_key", "db_user", "portal_user", "edits").distinct()

@@ -88,6 +88,17 @@ def hours_accounting(spark, base_dir, start_date=None, end_date=None) -> DataFra
     return H.hours_accounting(t.punches, t.store_monitoring, inputs.factors, t.employees, inputs.periods).drop("period")
 
 
+def double_counted_hours(spark, base_dir, start_date=None, end_date=None) -> DataFrame:
+    """Employees whose punches overlap, with the minutes that the hours reports count more than once."""
+    return H.double_counted_hours(Tables(spark, base_dir).punches, resolve_period(start_date, end_date))
+
+
+def unmonitored_days(spark, base_dir, start_date=None, end_date=None) -> DataFrame:
+    """Stretches of open days on which nobody monitored the store; they explain a low monitored percent."""
+    t = Tables(spark, base_dir)
+    return H.unmonitored_days(t.store_calendar, t.store_monitoring, t.punches, resolve_period(start_date, end_date))
+
+
 # --------------------------------------------------------------------- reports
 
 def employee_hours_report(spark, base_dir, start_date=None, end_date=None) -> DataFrame:
@@ -96,13 +107,18 @@ def employee_hours_report(spark, base_dir, start_date=None, end_date=None) -> Da
     return _period_inputs(spark, base_dir, start_date, end_date).employee_hours(t.employees).drop("period")
 
 
-def checked_employee_hours(spark, base_dir, start_date=None, end_date=None) -> tuple[DataFrame, DataFrame]:
-    """The employee hours report of the tenants it can be computed for, and ``companyid, error`` of the others."""
-    rows = _period_inputs(spark, base_dir, start_date, end_date).employee_hours(Tables(spark, base_dir).employees, with_minutes=True)
-    rows = materialize(rows.drop("period"))
-    failed = rows.where("minutes IS NOT NULL AND netcamerahours IS NULL").groupBy("company_id").agg(F.max(F.abs("minutes")).alias("most"))
-    report = rows.drop("minutes").join(failed, "company_id", "left_anti")
-    return report, failed.select(F.col("company_id").alias("companyid"), F.format_string("worked hours out of range: %d minutes", "most").alias("error"))
+def checked_employee_hours(spark, base_dir, start_date=None, end_date=None, periods=None) -> tuple[DataFrame, DataFrame]:
+    """The employee hours report of the tenants it can be computed for, and ``companyid, error`` of the others.
+
+    With ``periods``, both are told apart by the keys of those periods.
+    """
+    periods = periods or resolve_period(start_date, end_date)
+    keys = [*periods.keys, "company_id"]
+    rows = materialize(_inputs(spark, base_dir, periods).employee_hours(Tables(spark, base_dir).employees, with_minutes=True))
+    failed = rows.where("minutes IS NOT NULL AND netcamerahours IS NULL").groupBy(*keys).agg(F.max(F.abs("minutes")).alias("most"))
+    report = rows.drop("minutes").join(failed, keys, "left_anti")
+    return report, failed.select(*periods.keys, F.col("company_id").alias("companyid"),
+                                 F.format_string("worked hours out of range: %d minutes", "most").alias("error"))
 
 
 def store_hours_report(spark, base_dir, start_date=None, end_date=None) -> DataFrame:
@@ -298,3 +314,23 @@ DISTRICT_HOURS_REPORT_SQL = _rollup_sql(["am", "rm", "dm"], "district", True, "d
 REGION_HOURS_REPORT_SQL = _rollup_sql(["am", "rm"], "regional", True, "regionaltotalhours")
 DISTRICT_HOURS_STORE_GRAIN_SQL = _rollup_sql(["am", "rm", "dm"], "district", False, "districttotalhours")
 REGION_HOURS_STORE_GRAIN_SQL = _rollup_sql(["am", "rm"], "regional", False, "regionaltotalhours")
+
+# Every punch as its single minutes, which are then counted.
+DOUBLE_COUNTED_HOURS_SQL = f"""WITH {_PARAMS},
+w AS (SELECT company_id, employee_id, date_trunc('minute', punchintime) AS a, date_trunc('minute', punchouttime) AS b
+      FROM punches, p WHERE CAST(punchintime AS DATE) BETWEEN p.s AND p.e),
+m AS (SELECT company_id, employee_id, unnest(range(a, b, INTERVAL 1 MINUTE)) AS minute FROM w WHERE b > a),
+n AS (SELECT company_id, employee_id, minute, count(*) AS times FROM m GROUP BY 1, 2, 3)
+SELECT company_id, employee_id, CAST(sum(times) AS BIGINT) AS minutes, count(*) AS covered_minutes,
+       CAST(sum(times) - count(*) AS BIGINT) AS double_minutes, min(minute) FILTER (times > 1) AS first_overlap
+FROM n GROUP BY 1, 2 HAVING max(times) > 1"""
+
+UNMONITORED_DAYS_SQL = f"""WITH {_PARAMS},
+o AS (SELECT DISTINCT company_id, store_id, CAST(processdate AS DATE) AS d FROM store_calendar, p
+      WHERE isclosed = 0 AND CAST(processdate AS DATE) BETWEEN p.s AND p.e),
+seen AS (SELECT o.*, EXISTS (SELECT 1 FROM store_monitoring m JOIN punches USING (company_id, storemonitoringid)
+                          WHERE m.company_id = o.company_id AND m.store_id = o.store_id AND m.monitoringfordate = o.d) AS seen FROM o),
+g AS (SELECT *, row_number() OVER (PARTITION BY company_id, store_id ORDER BY d)
+              - row_number() OVER (PARTITION BY company_id, store_id, seen ORDER BY d) AS grp FROM seen)
+SELECT company_id, store_id, min(d) AS first_day, max(d) AS last_day, count(*) AS open_days
+FROM g WHERE NOT seen GROUP BY company_id, store_id, grp"""

@@ -25,6 +25,10 @@ PORTAL_ROW = _schema(
     ("NetHours", _S), ("CameraNetHours", _S), ("MonitoredPercent", _S),
 )
 
+REQUESTED_CLIENT = _schema(
+    ("id", _S), ("name", _S), ("dbname", _S), ("landingurl", _S), ("liveserverip", _S), ("applandingurl", _S),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "hub_companies": _schema(
         ("companyid", _L), ("hub", _S), ("companyname", _S), ("dbname", _S),
@@ -53,6 +57,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "store_calendar": _schema(
         ("store_id", _L), ("company_id", _L), ("processdate", _NTZ), ("isclosed", _I),
     ),
+    "run_requests": _schema(
+        ("run_id", _L), ("requested_at", _TS), ("start_date", _S), ("end_date", _S),
+        ("report_type", _S), ("report_name", _S), ("clients", T.ArrayType(REQUESTED_CLIENT)),
+    ),
     "export_files": _schema(
         ("file_path", _S), ("run_id", _L), ("folder", _S), ("file_name", _S),
         ("modified_at", _TS), ("body", _S),

@@ -29,6 +29,8 @@ CASES = [
     ("region_hours_report", hours.REGION_HOURS_REPORT_SQL),
     ("district_hours_store_grain", hours.DISTRICT_HOURS_STORE_GRAIN_SQL),
     ("region_hours_store_grain", hours.REGION_HOURS_STORE_GRAIN_SQL),
+    ("double_counted_hours", hours.DOUBLE_COUNTED_HOURS_SQL),
+    ("unmonitored_days", hours.UNMONITORED_DAYS_SQL),
 ]
 
 
@@ -161,3 +163,32 @@ def test_monthly_periods_tag_calendar_excludes_time_on_last_day(spark):
                                 "store_id bigint, company_id bigint, processdate timestamp_ntz, isclosed int")
     got = MonthlyPeriods((dt.date(2026, 12, 1),)).tag_calendar(cal).collect()
     assert [r["processdate"] for r in got] == [_ts("2026-12-31 00:00:00")]
+
+
+def test_overlapping_punches_count_each_minute_once(spark):
+    punches = [
+        (1, 1, 7, _ts("2026-12-02 08:00:30"), _ts("2026-12-02 10:00:10")),
+        (2, 1, 7, _ts("2026-12-02 08:30:00"), _ts("2026-12-02 09:00:00")),   # inside the first
+        (2, 1, 7, _ts("2026-12-02 09:59:59"), _ts("2026-12-02 10:30:00")),   # one minute shared
+        (2, 1, 7, _ts("2026-12-02 10:30:00"), _ts("2026-12-02 11:00:00")),   # only touches
+        (1, 1, 8, _ts("2026-12-31 23:00:00"), _ts("2027-01-01 01:00:00")),   # past midnight and the period's end
+        (1, 1, 8, _ts("2026-12-31 23:00:00"), _ts("2027-01-01 01:00:00")),   # the same row again
+        (1, 1, 9, _ts("2026-12-02 08:00:00"), _ts("2026-12-02 09:00:00")),
+        (1, 1, 9, _ts("2026-12-02 08:30:00"), None),
+        (1, 1, 9, _ts("2026-12-02 08:30:00"), _ts("2026-12-02 08:00:00")),   # ends before it starts
+        (1, 1, 9, _ts("2027-01-01 08:00:00"), _ts("2027-01-01 09:00:00")),   # outside the period
+    ]
+    df = spark.createDataFrame(punches, "storemonitoringid bigint, company_id bigint, employee_id bigint, "
+                                        "punchintime timestamp_ntz, punchouttime timestamp_ntz")
+    got = sorted(tuple(r) for r in H.double_counted_hours(df, Period(dt.date(2026, 12, 1), dt.date(2026, 12, 31))).collect())
+    assert got == [(1, 7, 120 + 30 + 31 + 30, 180, 31, _ts("2026-12-02 08:30:00")),
+                   (1, 8, 240, 120, 120, _ts("2026-12-31 23:00:00"))]
+
+
+def test_closed_days_do_not_end_an_unmonitored_stretch(spark, two_version_store):
+    _, m, p, _, _ = two_version_store
+    days = [(1, 0), (2, 0), (3, 0), (4, 0), (5, 1), (6, None), (8, 0), (8, 1)]
+    cal = spark.createDataFrame([(10, 1, dt.datetime(2026, 12, d, d), closed) for d, closed in days],
+                                "store_id bigint, company_id bigint, processdate timestamp_ntz, isclosed int")
+    got = sorted(tuple(r) for r in H.unmonitored_days(cal, m, p, Period(dt.date(2026, 12, 1), dt.date(2026, 12, 8))).collect())
+    assert got == [(1, 10, dt.date(2026, 12, 1), dt.date(2026, 12, 1), 1), (1, 10, dt.date(2026, 12, 4), dt.date(2026, 12, 8), 2)]
