@@ -152,25 +152,42 @@ class LogPipeline:
 
     def run_status(self) -> DataFrame:
         self.run_archive()
-        table = f"{self.folder}/status"
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            # The current table is a set of per-batch files; the newest row per key wins.
-            batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-                .parquet(f"{table}/batch_id={batch_id}")
-
+        table = f"{self.folder}/client_status"
         q = status_updates(_client_lines(self.spark, self.base_dir, self.archive_dir)).writeStream \
-            .outputMode("update").foreachBatch(upsert) \
-            .option("checkpointLocation", f"{self.folder}/_ck/status").trigger(availableNow=True).start()
+            .outputMode("update").foreachBatch(lambda batch, batch_id: store_status(batch, batch_id, table)) \
+            .option("checkpointLocation", f"{self.folder}/_ck/client_status").trigger(availableNow=True).start()
         run_available(q)
         return current_status(self.spark, table)
 
 
+STATUS_ROWS = f"{STATUS_OUT}, batch_id long"
+STATUS_PARTS = 64
+
+
+def _newest_status(rows: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("status", "message", "batch_id"), "batch_id").alias("s")
+    return rows.groupBy("run_id", "companyid").agg(newest).select("run_id", "companyid", "s.*")
+
+
+def store_status(batch: DataFrame, batch_id: int, table: str, parts: int = STATUS_PARTS) -> None:
+    """Put a micro-batch's statuses in the status table, which never has more than ``parts`` parts.
+
+    Each batch replaces the part written ``parts`` batches ago.  Twice in that time a
+    batch also takes over the newest status of every client, so nothing is lost
+    with the part replaced.  A repeated batch writes the same part again.
+    """
+    spark, part = batch.sparkSession, batch_id % parts
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if batch_id and batch_id % (parts // 2) == 0:
+        # The part about to be replaced isn't read: a later one has taken over what it held.
+        earlier = spark.read.schema(f"{STATUS_ROWS}, part int").parquet(table).where(F.col("part") != part)
+        rows = _newest_status(rows.unionByName(earlier.drop("part")))
+    rows.write.mode("overwrite").parquet(f"{table}/part={part}")
+
+
 def current_status(spark: SparkSession, table: str) -> DataFrame:
-    """Latest status row per (run, client) of the upserted status table."""
-    t = spark.read.parquet(table)
-    best = t.groupBy("run_id", "companyid").agg(F.max_by(F.struct("status", "message"), "batch_id").alias("s"))
-    return best.select("run_id", "companyid", "s.status", "s.message")
+    """The newest status of every run and client in the status table."""
+    return _newest_status(spark.read.schema(STATUS_ROWS).parquet(table)).drop("batch_id")
 
 
 def log_archive(spark: SparkSession, base_dir: str) -> DataFrame:

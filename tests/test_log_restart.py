@@ -1,9 +1,10 @@
 """Log streams over a table that grows between runs, against the batch form of the same rules."""
 
 import datetime as dt
+import os
 
 from shiftaudit.plans import logs
-from shiftaudit.streaming.log_streams import LogPipeline
+from shiftaudit.streaming.log_streams import STATUS_OUT, LogPipeline, current_status, store_status
 
 # Made-up log lines of one audit run, in the parts in which they arrive.
 PARTS = [
@@ -33,3 +34,14 @@ def test_growing_table_gives_the_batch_result(spark, tmp_path):
         assert sorted(map(tuple, ready)) == sorted(map(tuple, expected))
     assert [tuple(r) for r in ready] == [(9, 1, 3)]
     assert pipe.run_archive().count() == 8
+
+
+def test_status_table_keeps_every_client_in_few_parts(spark, tmp_path):
+    table, expected = str(tmp_path / "status"), {}
+    for n in range(15):
+        rows = [(1, n % 7, f"status {n}", None), (2, n, "waiting", f"message {n}")] if n != 9 else []
+        for _ in range(1 + (n in (4, 8, 11))):  # some batches are repeated after a failure
+            store_status(spark.createDataFrame(rows, STATUS_OUT).coalesce(1), n, table, parts=4)
+        expected |= {row[:2]: row for row in rows}
+        assert sorted(map(tuple, current_status(spark, table).collect())) == sorted(expected.values())
+    assert len([name for name in os.listdir(table) if name.startswith("part=")]) == 4
