@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from shiftaudit.operators import reconcile as C
-from shiftaudit.operators.requests import requested_clients
+from shiftaudit.operators.requests import RequestedPeriods, requested_clients
 from shiftaudit.plans import audit, requests
 from shiftaudit.sources.tables import SCHEMAS
 
@@ -38,6 +38,17 @@ def test_each_run_equals_an_audit_of_its_own_period(spark, odd_dir):
     assert differences == expected
 
 
+def test_runs_with_the_same_period_share_their_facts(spark):
+    first, last, later = dt.date(2026, 11, 1), dt.date(2026, 11, 30), dt.date(2026, 12, 5)
+    clients = spark.createDataFrame([(run, 5, first, last) for run in range(30)] + [(30, 5, first, later), (31, 6, first, last)],
+                                    "run_id bigint, companyid bigint, period_start date, period_end date")
+    day = dt.datetime(2026, 11, 3, 8)
+    facts = spark.createDataFrame([(5, day, day.date(), day)], "company_id bigint, punchintime timestamp_ntz, file_date date, processdate timestamp_ntz")
+    periods = RequestedPeriods(clients)
+    assert periods.tag_punches(facts).count() == periods.tag_calendar(facts).count() == 2
+    assert periods.tag_hierarchy(facts).count() == 1
+
+
 def test_periods_and_missing_fields_of_requests(spark):
     def client(name, **changes):
         return {"id": name, "name": "x", "dbname": "d", "landingurl": "l", "liveserverip": "s", "applandingurl": "a"} | changes
