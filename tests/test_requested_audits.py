@@ -36,6 +36,8 @@ def test_each_run_equals_an_audit_of_its_own_period(spark, odd_dir):
             else:
                 assert r.outcome == "no page" and r.report_rows > 0 and r.page_rows == 0 and r.differences is None
     assert differences == expected
+    near = lambda found: sorted(tuple(r) for r in found.collect())
+    assert near(whole.near_matches(3)) == near(C.near_matches(whole.differences(), 3))
 
 
 def test_runs_with_the_same_period_share_their_facts(spark):
