@@ -11,7 +11,8 @@ by their hashes:
 * where all occurrences of an edge lie on the same path (no branch), or a path
   occurs twice, the whole path is repeated and is kept as one row;
 * only where paths branch, so at the ends of repeated passages, are single
-  windows compared.
+  windows compared, each different one once for a text: where a text repeats
+  a phrase over and over, its later places are known without the others.
 
 The source coordinates (document, word) of all repeated windows then say
 exactly which words go.
@@ -107,31 +108,48 @@ def digest_of_words(text: str) -> str:
     return hashlib.sha256(b" ".join(text.encode().split())).hexdigest()
 
 
+def first_places(spots: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of windows at ascending ``spots``: each different one's first place, code and number of places, and all later places."""
+    different, first, times = np.unique(codes, return_index=True, return_counts=True)
+    return spots[first], different, times, np.delete(spots, first)
+
+
+def _runs(spots: np.ndarray) -> list[dict[str, int]]:
+    """Ascending places as runs of places that follow each other."""
+    parts = np.split(spots, np.flatnonzero(np.diff(spots) != 1) + 1) if len(spots) else []
+    return [{"start": int(p[0]), "windows": len(p)} for p in parts]
+
+
 def _open_rows(window: int, digest: bool):
     """Arrow map: documents with their paths -> the finished text where nothing repeats, else the windows to compare."""
+    whole_type = pa.list_(pa.struct([("start", pa.int32()), ("windows", pa.int32())]))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, paths = batch.column("text"), batch.column("paths")
             for first, words, heads in hash_words(texts):
                 n = len(heads) - 1
                 hashes = hash_runs(words, window)
-                done, left, at, codes = [], [], [], []
+                done, left, whole, at, codes, times = [], [], [], [], [], []
                 for i, own in enumerate(paths.slice(first, n).to_pylist()):
                     text = texts[first + i].as_py()
                     finished = text is not None and digest and own is None
                     done.append(digest_of_words(text) if finished else digest_of_words("") if digest and text is None else None)
                     left.append(None if finished else text)
                     spots = [np.arange(p["start"], p["start"] + p["windows"]) for p in own or () if p["open"]]
-                    spots = np.concatenate([np.zeros(0, np.int64), *spots])
-                    at.append(spots)
-                    codes.append(hashes[heads[i] + spots])
+                    spots = np.sort(np.concatenate([np.zeros(0, np.int64), *spots]))
+                    *one_each, later = first_places(spots, hashes[heads[i] + spots])
+                    for values, new in zip((at, codes, times), one_each, strict=True):
+                        values.append(new)
+                    whole.append(None if own is None else [p for p in own if not p["open"]] + _runs(later))
                 ends = pa.array(np.cumsum([0, *map(len, at)], dtype=np.int32))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("row").slice(first, n), pa.array(np.diff(heads)), pa.array(done, pa.string()), pa.array(left, pa.string()),
-                    paths.slice(first, n),
+                    pa.array(whole, whole_type),
                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(at).astype(np.int32))),
                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(codes).view(np.int64))),
-                ], ["row", "n_words", "done", "text", "paths", "at", "codes"])
+                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(times).astype(np.int32))),
+                ], ["row", "n_words", "done", "text", "whole", "at", "codes", "times"])
     return rows
 
 
@@ -140,10 +158,10 @@ def _cut_rows(window: int, digest: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, kept = [], []
-            for text, done, n, paths, at in zip(*(batch.column(c).to_pylist() for c in ("text", "done", "n_words", "paths", "repeated")), strict=True):
-                whole = [(p["start"], p["windows"]) for p in paths or () if not p["open"]] + [(a, 1) for a in at or ()]
-                if whole:
-                    gone = _covered(n, *zip(*whole, strict=True), window)
+            for text, done, n, whole, at in zip(*(batch.column(c).to_pylist() for c in ("text", "done", "n_words", "whole", "repeated")), strict=True):
+                runs = [(p["start"], p["windows"]) for p in whole or ()] + [(a, 1) for a in at or ()]
+                if runs:
+                    gone = _covered(n, *zip(*runs, strict=True), window)
                     text = without_words(text, gone)
                     removed.append(int(gone.sum()))
                 else:
@@ -192,20 +210,20 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35, digest: bool = Fals
     row_type = docs.schema["row"].dataType.simpleString()
     texts = stored(found.select("row", "text", "paths").mapInArrow(
         _open_rows(window, digest), f"row {row_type}, n_words long, done string, text string, "
-        "paths array<struct<start:int,windows:int,open:boolean>>, at array<int>, codes array<long>")
+        "whole array<struct<start:int,windows:int>>, at array<int>, codes array<long>, times array<int>")
         .withColumn("text_hash", text_hash()), "texts-to-cut")
 
     windows = (texts.where(F.size("at") > 0)
-               .select(F.col("row.doc_id").cast("long").alias("doc_id"), "text_hash", F.explode(F.arrays_zip("at", "codes")).alias("w"))
-               .select(*place, F.col("w.at").alias("at"), F.col("w.codes").alias("code")))
-    twice = windows.distinct().groupBy("code").agg(F.count("*").alias("n"), F.min(F.struct(*place, "at")).alias("one")).where("n > 1")
+               .select(F.col("row.doc_id").cast("long").alias("doc_id"), "text_hash", F.explode(F.arrays_zip("at", "codes", "times")).alias("w"))
+               .select(*place, F.col("w.at").alias("at"), F.col("w.codes").alias("code"), F.col("w.times").alias("times")))
+    twice = windows.distinct().groupBy("code").agg(F.sum("times").alias("n"), F.min(F.struct(*place, "at")).alias("one")).where("n > 1")
     again = F.lit(not keep_first) | ~F.struct(*place, "at").eqNullSafe(F.col("one"))
     spots = (windows.join(twice.select("code", "one"), "code").where(again).groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
              .agg(F.collect_set("at").alias("repeated")))
-    touched = texts.where("paths is not null").join(
+    touched = texts.where("whole is not null").join(
         spots, F.col("row.doc_id").cast("long").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
-    parts = ["row", "text", "done", "n_words", "paths", "repeated"]
-    rest = texts.where("paths is null").withColumn("repeated", F.lit(None).cast("array<int>"))
+    parts = ["row", "text", "done", "n_words", "whole", "repeated"]
+    rest = texts.where("whole is null").withColumn("repeated", F.lit(None).cast("array<int>"))
     out = touched.select(*parts).union(rest.select(*parts)).mapInArrow(
         _cut_rows(window, digest), f"row {row_type}, n_words long, n_removed long, kept string")
     return out.select("row.*", "n_words", "n_removed", F.col("kept").alias("kept_sha256" if digest else "text"))

@@ -7,7 +7,9 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from shiftaudit.llm import repeated_spans
 from shiftaudit.llm.repeated_spans import remove_repeated_spans, window_edges
+from shiftaudit.llm.storage import stored
 
 
 def brute_force(rows, window):
@@ -79,6 +81,17 @@ def test_the_first_copy_can_stay(spark):
             assert (got[doc_id].text or "").split() == [w for j, w in enumerate((text or "").split()) if (doc_id, j) not in gone]
 
 
+def test_a_text_that_repeats_a_phrase_compares_each_different_window_once(spark, monkeypatch):
+    held = {}
+    monkeypatch.setattr(repeated_spans, "stored", lambda df, name: held.setdefault(name, stored(df, name)))
+    rows = [(i, f"a{i} b{i} " + "la lo " * (100 + i) + f"c{i}") for i in range(5)] + [(5, "x " * 300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = remove_repeated_spans(df, window=10, digest=True)
+    assert sorted(tuple(r) for r in got.select("doc_id", "n_words", "n_removed", "kept_sha256").collect()) == brute_force(rows, 10)
+    compared = {r.doc_id: r.codes for r in held["texts-to-cut"].select("row.doc_id", "codes").collect()}
+    assert len(compared[5]) == 1 and all(2 <= len(codes) <= 5 for i, codes in compared.items() if i < 5)
+
+
 def test_empty_table(spark):
     assert remove_repeated_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
